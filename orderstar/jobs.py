@@ -11,10 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.plans import delivery, lines, star
+from orderstar.plans import backfill, delivery, landed, lines, quality, star, warehouse
+from orderstar.session import fresh_dir, fresh_name
 from orderstar.sources import tables
 
 
+def fresh_warehouse(spark: SparkSession, purpose: str) -> warehouse.Warehouse:
+    """A new warehouse below the shared folder, with schema names of its own."""
+    return warehouse.Warehouse(fresh_dir(spark, purpose), prefix=fresh_name(purpose) + "_")
+
+
 def current(spark: SparkSession, folder: str) -> DataFrame:
     return lines.current_lines(tables.order_lines(spark, folder), tables.landings(spark, folder))
 
@@ -25,10 +31,6 @@ def staged(spark: SparkSession, folder: str) -> DataFrame:
 
 # Line layers -----------------------------------------------------------------
 
-def incremental_line_merge_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return current(spark, folder)
-
-
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.quarantine_bad_lines(current(spark, folder))
 
@@ -136,3 +138,102 @@ def shipping_days_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.open_backlog_by_day(staged(spark, folder))
+
+
+# Checks ------------------------------------------------------------------------
+
+def _built_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Build and publish the star in a fresh warehouse, then read it back:
+    checks run against the written tables, not a recomputation."""
+    wh = fresh_warehouse(spark, "checks")
+    warehouse.build_star(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))
+    return warehouse.read_star(wh, spark)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(_built_star(spark, folder), tables.check_rules(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(_built_star(spark, folder), tables.check_rules(spark, folder))
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_relationships(_built_star(spark, folder), tables.check_rules(spark, folder))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report of every declared check; see ``quality.enforce`` to fail a
+    run on it."""
+    wh = fresh_warehouse(spark, "quality")
+    warehouse.build_star(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))
+    return warehouse.checked_star(wh, tables.check_rules(spark, folder))
+
+
+# Publishing --------------------------------------------------------------------
+
+def build_star(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "star")
+    return warehouse.build_star(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))
+
+
+def load_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the newest complete landing as the raw table and return its rows."""
+    wh = fresh_warehouse(spark, "raw")
+    warehouse.load_latest_snapshot(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))
+    return wh.table(spark, "raw", "order_lines")
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.preview_rows(load_latest_snapshot(spark, folder), 3)
+
+
+def incremental_line_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current line table and return its rows."""
+    wh = fresh_warehouse(spark, "merge")
+    warehouse.merge_current_lines(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))
+    return wh.table(spark, "current", "order_lines")
+
+
+def resume_snapshot_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "backfill")
+    return backfill.resume_snapshot_backfill(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))
+
+
+def partitioned_fact_export(spark: SparkSession, folder: str) -> DataFrame:
+    wh = fresh_warehouse(spark, "export")
+    return warehouse.partitioned_fact_export(wh, star.fact_order_items(staged(spark, folder)))
+
+
+# Landed rows -------------------------------------------------------------------
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.column_profile(tables.order_lines(spark, folder))
+
+
+def dedupe_exact_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.dedupe_exact_lines(tables.order_lines(spark, folder))
+
+
+def order_item_id_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.order_item_id_duplicates(current(spark, folder))
+
+
+def line_version_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.line_version_summary(tables.order_lines(spark, folder), tables.landings(spark, folder))
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.snapshot_diff(tables.order_lines(spark, folder), tables.landings(spark, folder))
+
+
+def landing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.landing_gaps(tables.landings(spark, folder))
+
+
+def late_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.late_landing_lines(current(spark, folder))
+
+
+def stage_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.stage_row_reconciliation(tables.order_lines(spark, folder), tables.landings(spark, folder))

@@ -15,7 +15,7 @@ from orderstar.functions.dates import (
     parse_date_text_sql,
 )
 from orderstar.operators.latest import keep_newest_version
-from orderstar.schema import LANDED_COLUMNS, STAGED_FROM_LANDED
+from orderstar.schema import STAGED_FROM_LANDED
 
 
 def complete_snapshots(landings: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def counted_lines(order_lines: DataFrame, landings: DataFrame) -> DataFrame:
     planner broadcasts it whenever its measured size is under the broadcast
     threshold and falls back to a shuffle join otherwise.
     """
-    return order_lines.join(complete_snapshots(landings), "snapshot", "left_semi").select(*LANDED_COLUMNS)
+    return order_lines.join(complete_snapshots(landings), "snapshot", "left_semi").select(*order_lines.columns)
 
 
 def current_lines(order_lines: DataFrame, landings: DataFrame) -> DataFrame:

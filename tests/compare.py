@@ -27,7 +27,8 @@ def _norm(value):
     if isinstance(value, (int, float)):
         if isinstance(value, float) and math.isnan(value):
             return None
-        return round(float(value), 6)
+        # + 0.0 folds -0.0 into 0.0: doubles compare by value.
+        return round(float(value), 6) + 0.0
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, datetime.date):

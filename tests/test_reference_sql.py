@@ -9,15 +9,13 @@ from orderstar import jobs
 from orderstar.plans.reference import reference_names, reference_sql
 from tests.compare import assert_same_rows, duckdb_result
 
-JOB_FOR = {"incremental_line_merge": jobs.incremental_line_merge_rows}
-
 # Coordinates are rounded to 4 decimals and either neighbour of a half-way
 # mean is acceptable; DuckDB averages decimals as doubles.
 ABS_TOL = {"dim_geography": 1.01e-4}
 
 
 def _job(name):
-    return JOB_FOR.get(name) or getattr(jobs, name)
+    return getattr(jobs, name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
