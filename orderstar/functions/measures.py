@@ -30,3 +30,12 @@ def on_time_rate(flag: str = "late_delivery_risk") -> Column:
 def round_half_away(value: Column, digits: int) -> Column:
     """Round to ``digits`` decimals, halves away from zero."""
     return F.round(value, digits)
+
+
+def exact_sum(column: str) -> Column:
+    """Sum of a money column as an exact decimal, returned as a double.
+
+    Double additions depend on the order rows arrive in; summing decimals
+    makes a total identical on every run and partitioning.
+    """
+    return F.sum(F.col(column).cast("decimal(38,10)")).cast("double")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.plans import backfill, delivery, landed, lines, quality, star, warehouse
+from orderstar.plans import approx, backfill, delivery, history, landed, lines, quality, sales, star, warehouse
 from orderstar.session import fresh_dir, fresh_name
 from orderstar.sources import tables
 
@@ -237,3 +237,83 @@ def late_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return landed.stage_row_reconciliation(tables.order_lines(spark, folder), tables.landings(spark, folder))
+
+
+# Orders, customers and products ------------------------------------------------
+
+def order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return history.order_summary(staged(spark, folder))
+
+
+def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_history_scd2(staged(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.product_price_history(staged(spark, folder))
+
+
+def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_order_gaps(history.order_summary(staged(spark, folder)))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return history.cohort_retention(history.order_summary(staged(spark, folder)))
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_rfm(history.order_summary(staged(spark, folder)))
+
+
+# Sales -------------------------------------------------------------------------
+
+def sales_profit_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    lines_ = staged(spark, folder)
+    return sales.sales_profit_by_category_month(lines_, star.dim_product(lines_))
+
+
+def monthly_sales_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.monthly_sales_running_total(staged(spark, folder))
+
+
+def top_products_per_market(spark: SparkSession, folder: str) -> DataFrame:
+    lines_ = staged(spark, folder)
+    return sales.top_products_per_market(lines_, star.dim_product(lines_), k=5)
+
+
+def discount_profit_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.discount_profit_bands(staged(spark, folder))
+
+
+def department_sales_share(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.department_sales_share(staged(spark, folder))
+
+
+def fraud_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.fraud_share_by_region(staged(spark, folder))
+
+
+def coordinate_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.coordinate_spread(staged(spark, folder), 0.05)
+
+
+def geography_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.geography_key_collisions(star.dim_geography(staged(spark, folder)))
+
+
+# Approximate and sampled -------------------------------------------------------
+
+def approx_distinct_customers_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_market(staged(spark, folder))
+
+
+def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_delay_quantiles(staged(spark, folder))
+
+
+def heavy_hitter_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_hitter_customers(staged(spark, folder), 0.01)
+
+
+def stratified_sample_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.stratified_sample_by_mode(staged(spark, folder), 1000)

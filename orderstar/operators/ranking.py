@@ -43,12 +43,12 @@ def weighted_position(df: DataFrame, ordering: Sequence[Column], weight: Column
         running += row["_total"] or 0
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset bigint")
     within = Window.partitionBy("_pid").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-    numbered = ranged.withColumn("_before", F.coalesce(F.sum("_w").over(within), F.lit(0)))
+    numbered = ranged.withColumn("_prior", F.coalesce(F.sum("_w").over(within), F.lit(0)))
     # One row per partition: a bounded broadcast.
     return (
         numbered.join(F.broadcast(offset_df), "_pid")
-        .withColumn(name, F.col("_offset") + F.col("_before"))
-        .drop("_pid", "_w", "_before", "_offset")
+        .withColumn(name, F.col("_offset") + F.col("_prior"))
+        .drop("_pid", "_w", "_prior", "_offset")
     )
 
 
