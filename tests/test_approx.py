@@ -22,7 +22,9 @@ def folder(request, data_root):
 
 
 def _key(value):
-    return None if value is None or value != value else value
+    import pandas as pd
+
+    return None if value is None or pd.isna(value) else value
 
 
 def test_distinct_customers_within_five_percent(spark, folder):
@@ -38,7 +40,7 @@ def test_delay_quantiles_within_rank_error(spark, folder):
     delays = _exact(folder, "SELECT shipping_mode, shipping_delay_days AS d FROM fact_wide")
     for row in rows:
         mode = _key(row["shipping_mode"])
-        values = [v for m, v in zip(delays["shipping_mode"], delays["d"]) if _key(m) == mode and v == v and v is not None]
+        values = [v for m, v in zip(delays["shipping_mode"], delays["d"]) if _key(m) == mode and _key(v) is not None]
         for q, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             v = row[name]
             if not values:
@@ -53,7 +55,7 @@ def test_heavy_hitters_exact_enough(spark, folder):
     got = {r["customer_id"]: r["share_estimate"] for r in jobs.heavy_hitter_customers(spark, folder).collect()}
     exact = _exact(folder, "SELECT customer_id, count(*) / sum(count(*)) OVER () AS share FROM fact GROUP BY customer_id")
     for customer, share in zip(exact["customer_id"], exact["share"]):
-        if customer is None or customer != customer:
+        if _key(customer) is None:
             continue
         if share >= 0.01:
             assert abs(got[int(customer)] - share) <= 0.001
