@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.plans import approx, backfill, delivery, history, landed, lines, quality, sales, star, warehouse
+from orderstar.plans import approx, backfill, delivery, history, landed, lines, quality, refresh, sales, star, warehouse
 from orderstar.session import fresh_dir, fresh_name
-from orderstar.sources import tables
+from orderstar.sources import extract_csv, tables
 
 
 def fresh_warehouse(spark: SparkSession, purpose: str) -> warehouse.Warehouse:
@@ -317,3 +317,33 @@ def heavy_hitter_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_sample_by_mode(spark: SparkSession, folder: str) -> DataFrame:
     return approx.stratified_sample_by_mode(staged(spark, folder), 1000)
+
+
+# Extract files -----------------------------------------------------------------
+
+def csv_reject_records(spark: SparkSession, folder: str) -> DataFrame:
+    return extract_csv.csv_reject_records(tables.extract_text(spark, folder))
+
+
+def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    return extract_csv.header_drift_report(tables.extract_text(spark, folder))
+
+
+def extract_to_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the accepted extract records as a new snapshot in a fresh landing
+    area and return the landed rows."""
+    root = fresh_dir(spark, "landing")
+    landed = refresh.extract_to_snapshot(tables.extract_text(spark, folder), root)
+    return refresh.landed_rows(root, landed.snapshot, spark)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily refresh into a fresh landing area and warehouse and
+    return its per-table summary. Failed checks are reported in the summary;
+    the command-line refresh fails the run on them."""
+    root = fresh_dir(spark, "landing")
+    wh = fresh_warehouse(spark, "refresh")
+    result = refresh.warehouse_refresh(
+        tables.extract_text(spark, folder), tables.check_rules(spark, folder), root, wh, fail_on_check=False
+    )
+    return result.summary
