@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.plans import approx, backfill, delivery, history, landed, lines, quality, refresh, sales, star, warehouse
+from orderstar.plans import approx, backfill, delivery, history, landed, learn, lines, quality, refresh, sales, star, warehouse
 from orderstar.session import fresh_dir, fresh_name
 from orderstar.sources import extract_csv, tables
 
@@ -347,3 +347,33 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
         tables.extract_text(spark, folder), tables.check_rules(spark, folder), root, wh, fail_on_check=False
     )
     return result.summary
+
+
+# Learned answers ---------------------------------------------------------------
+
+def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.late_delivery_classifier(staged(spark, folder))
+
+
+def shipping_days_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.shipping_days_regression(staged(spark, folder))
+
+
+def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.fraud_classifier(staged(spark, folder))
+
+
+def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.weekly_demand_forecast(staged(spark, folder))
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.frequent_product_sets(staged(spark, folder))
+
+
+def destination_hub_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.destination_hub_clusters(staged(spark, folder))
+
+
+def route_delay_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.route_delay_drivers(staged(spark, folder))
