@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
@@ -20,14 +19,14 @@ def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
 def publish_table(df: DataFrame, schema: str, table: str, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace ``schema.table`` with ``df``; returns the rows written.
 
-    The count is observed while writing, so the data is not read twice.
+    The rows are counted from the written table, which reads only Parquet
+    footers, never the data again.
     """
-    observation = Observation(f"{schema}.{table}")
-    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("path", path)
+    writer = df.write.mode("overwrite").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"`{schema}`.`{table}`")
-    return int(observation.get["rows"])
+    return int(df.sparkSession.table(f"`{schema}`.`{table}`").count())
 
 
 def publish_view(spark: SparkSession, schema: str, view: str, select_sql: str) -> None:

@@ -75,11 +75,6 @@ def split_fields(record: Column) -> Column:
     return F.transform(F.split(record, FIELD_SEPARATOR, -1), unquote)
 
 
-def headers(recs: DataFrame) -> DataFrame:
-    """One row per file with its header names."""
-    return recs.where(F.col("line_no") == 1).select("file_name", split_fields(F.col("record")).alias("header"))
-
-
 def _expected() -> Column:
     return F.array(*[F.lit(h) for h in SOURCE_HEADERS])
 
@@ -88,8 +83,7 @@ def header_drift_report(extract_text: DataFrame) -> DataFrame:
     """Each file's header against the 53 expected source columns: names
     missing and unexpected (sorted), whether the expected names present are
     out of order, and the header's field count."""
-    first = decoded_lines(extract_text.where(F.col("line_no") == 1).dropDuplicates(["file_name", "line_no"]))
-    header = first.select("file_name", split_fields(F.col("text")).alias("header"))
+    header = header_lines(extract_text)
     expected = _expected()
     present_in_file_order = F.filter("header", lambda h: F.array_contains(expected, h))
     present_in_expected_order = F.filter(expected, lambda h: F.array_contains(F.col("header"), h))
@@ -102,12 +96,18 @@ def header_drift_report(extract_text: DataFrame) -> DataFrame:
     )
 
 
+def header_lines(extract_text: DataFrame) -> DataFrame:
+    """One row per file with its header names, read from line 1 alone."""
+    first = decoded_lines(extract_text.where(F.col("line_no") == 1).dropDuplicates(["file_name", "line_no"]))
+    return first.select("file_name", split_fields(F.col("text")).alias("header"))
+
+
 def _bound_records(extract_text: DataFrame) -> DataFrame:
     """Data records with their fields and their file's header. The header
     table has one row per file; the planner broadcasts it when small."""
     recs = records(extract_text)
     data = recs.where(F.col("line_no") > 1).select("file_name", "line_no", split_fields(F.col("record")).alias("fields"))
-    return data.join(headers(recs), "file_name")
+    return data.join(header_lines(extract_text), "file_name")
 
 
 def _raw_value(header_name: str) -> Column:

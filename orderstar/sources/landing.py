@@ -55,10 +55,10 @@ def land_snapshot(
 ) -> tuple[str, int]:
     """Write the 53 extract columns as a new snapshot; returns (name, rows).
 
-    The write fails rather than overwrite an existing snapshot. The row count
-    is observed during the write itself, and the landing log records the
-    attempt as complete only after the write has committed; a failed write is
-    logged as incomplete and the error re-raised.
+    The write fails rather than overwrite an existing snapshot. The landing
+    log records the attempt as complete only after the write has committed; a
+    failed write is logged as incomplete and the error re-raised. Rows are
+    counted from the written snapshot's Parquet footers.
     """
     spark = extract.sparkSession
     name = snapshot_name(landed_at, prefix)
@@ -67,24 +67,16 @@ def land_snapshot(
         raise SnapshotExists(target)
     stamp = landed_at.replace(tzinfo=None)
     rows = extract.select(*EXTRACT_COLUMNS, F.lit(stamp).cast("timestamp_ntz").alias("landed_at"))
-    observed = _observe_rows(rows)
     try:
-        observed[0].write.mode("errorifexists").parquet(target)
+        rows.write.mode("errorifexists").parquet(target)
     except Exception:
         _log_landing(spark, root, name, stamp, False, source_file)
         raise
-    count = observed[1].get["rows"]
+    count = spark.read.parquet(target).count()
     _log_landing(spark, root, name, stamp, True, source_file)
     return name, count
 
 
-def _observe_rows(df: DataFrame):
-    from pyspark.sql import Observation
-
-    observation = Observation("landed")
-    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
-
-
 def _log_landing(spark: SparkSession, root: str, name: str, landed_at: dt.datetime, complete: bool, source_file: str) -> None:
     entry = spark.createDataFrame([(name, landed_at, complete, source_file)], LANDINGS_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(landings_path(root))
