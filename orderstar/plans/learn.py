@@ -1,6 +1,6 @@
 """Learned answers over the order lines, trained and applied with Spark ML.
 
-Every model trains on orders placed before a cut-off date and is judged on
+Every model trains on orders placed before a cut-off date and is evaluated on
 orders from the cut-off on. Features are limited to what is known when an
 order is placed: never real shipping days, shipping date, delivery or order
 status, profit, or the label itself.
