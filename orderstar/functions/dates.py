@@ -22,15 +22,18 @@ def parse_date_text_sql(column: str) -> str:
     """SQL for the timestamp a well-formed date text names, NULL otherwise.
 
     Kept as SQL text so that a stored staging view and the DataFrame jobs use
-    one definition. ``try_make_timestamp_ntz`` gives NULL for a day that does
-    not exist in its month (2/30) instead of rolling it over.
+    one definition. One regular expression checks the shape; the fields are
+    then cut out with plain string functions. ``try_make_timestamp_ntz`` gives
+    NULL for any field out of range (month 13, hour 24, minute 60) and for a
+    day that does not exist in its month (2/30) instead of rolling it over.
     """
-    part = lambda i: f"try_cast(regexp_extract({column}, '{_PATTERN_LITERAL}', {i}) AS INT)"
-    month, day, year, hour, minute = (part(i) for i in range(1, 6))
+    month = f"CAST(substring_index({column}, '/', 1) AS INT)"
+    day = f"CAST(substring_index(substring_index({column}, '/', 2), '/', -1) AS INT)"
+    year = f"CAST(substring_index(substring_index({column}, ' ', 1), '/', -1) AS INT)"
+    hour = f"CAST(substring_index(substring_index({column}, ' ', -1), ':', 1) AS INT)"
+    minute = f"CAST(substring_index({column}, ':', -1) AS INT)"
     return (
         f"CASE WHEN {column} RLIKE '{_PATTERN_LITERAL}' "
-        f"AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND 31 "
-        f"AND {hour} BETWEEN 0 AND 23 AND {minute} BETWEEN 0 AND 59 "
         f"THEN try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, 0) END"
     )
 
