@@ -83,7 +83,9 @@ def runs(
     """Numbers maximal runs of consecutive rows with equal ``attributes``
     (NULLs equal) within each key, from 1. Returning to an earlier value
     starts a new run."""
-    positioned = position_in_sequence(df, [key], ordering, bucket, "_position")
+    # Positions feed a self-join; checkpointing them to the shared folder
+    # keeps the input's lineage from being evaluated twice.
+    positioned = position_in_sequence(df, [key], ordering, bucket, "_position").checkpoint()
     with_prev = with_previous(positioned, [key], "_position", attributes, "_prev_")
     same = F.lit(True)
     for a in attributes:

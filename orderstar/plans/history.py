@@ -87,7 +87,7 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
         "customer_id", "order_id", "order_date"
     )
     ordering = [F.col("order_date").asc(), F.col("order_id").asc()]
-    positioned = position_in_sequence(dated, ["customer_id"], ordering, _day("order_date"), "_position")
+    positioned = position_in_sequence(dated, ["customer_id"], ordering, _day("order_date"), "_position").checkpoint()
     linked = with_previous(positioned, ["customer_id"], "_position", ["order_date"], "previous_")
     gap = F.datediff(F.to_date("order_date"), F.to_date("previous_order_date")).cast("bigint")
     return linked.select("customer_id", "order_id", "order_date", "previous_order_date", gap.alias("gap_days"))
@@ -128,11 +128,13 @@ def customer_rfm(orders: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("item_total"), F.lit(0.0)).cast("decimal(38,10)")).cast("double").alias("monetary"),
     )
     recency = F.datediff(F.lit(latest), F.col("_last")).cast("bigint") if latest is not None else F.lit(None).cast("bigint")
-    scored = per_customer.withColumn("recency_days", recency)
+    # One row per customer, ranked three times: checkpoint it once so the
+    # order roll-up is not recomputed for every ranking.
+    scored = per_customer.withColumn("recency_days", recency).checkpoint()
+    totals = scored.agg(F.count("recency_days").alias("n_r"), F.count(F.lit(1)).alias("n")).first()
     scored = global_rank(scored, "recency_days", ascending=False, name="_r")
     scored = global_rank(scored, "orders", ascending=True, name="_f")
     scored = global_rank(scored, "monetary", ascending=True, name="_m")
-    totals = scored.agg(F.count("recency_days").alias("n_r"), F.count(F.lit(1)).alias("n")).first()
 
     def score(rank: str, n: int):
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank) - 1) / F.lit(max(n, 1)))).cast("bigint")
