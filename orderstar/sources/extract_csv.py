@@ -110,48 +110,53 @@ def _bound_records(extract_text: DataFrame) -> DataFrame:
     return data.join(header_lines(extract_text), "file_name")
 
 
-def _raw_value(header_name: str) -> Column:
-    position = F.array_position(F.col("header"), F.lit(header_name))
-    value = F.when(position > 0, F.try_element_at(F.col("fields"), position.cast("int")))
-    return F.when(~value.isin(NULL_TOKENS), value)
+def _canonical_fields() -> Column:
+    """The record's fields rearranged into the 53 source columns' order by
+    header name (NULL where the file lacks the column), null tokens as NULL.
+
+    One higher-order expression over the expected header list, so the
+    generated code stays small however many columns there are.
+    """
+    expected = F.array(*[F.lit(h) for h in SOURCE_HEADERS])
+
+    def lookup(name: Column) -> Column:
+        position = F.array_position(F.col("header"), name).cast("int")
+        return F.when(position > 0, F.try_element_at(F.col("fields"), position))
+
+    tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
+    return F.transform(F.transform(expected, lookup), lambda v: F.when(~F.array_contains(tokens, v), v))
 
 
-def _typed(raw: Column, kind: str) -> tuple[Column, Column]:
-    """(typed value, is-bad-number flag) for one source column's text."""
-    if kind == "bigint":
-        ok = raw.rlike(INTEGER_PATTERN)
-        value = F.when(ok, raw.try_cast("bigint"))
-        return value, raw.isNotNull() & (~ok | value.isNull())
-    if kind == "double":
-        ok = raw.rlike(DECIMAL_PATTERN)
-        return F.when(ok, raw.try_cast("double")), raw.isNotNull() & ~ok
-    return raw, F.lit(False)
+def _bad_number(value: Column, kind: Column) -> Column:
+    """A present field that is not a number where the column needs one."""
+    not_integer = ~value.rlike(INTEGER_PATTERN) | value.try_cast("bigint").isNull()
+    not_decimal = ~value.rlike(DECIMAL_PATTERN)
+    return value.isNotNull() & (
+        ((kind == F.lit("bigint")) & not_integer) | ((kind == F.lit("double")) & not_decimal)
+    )
 
 
 def parse_extract(extract_text: DataFrame) -> DataFrame:
     """Every data record with its 53 typed columns and ``reject_reason``:
     'field_count' when its field count differs from the header's, else
-    'bad_number' when a numeric field is not a number, else NULL.
-
-    Binding by name and typing are two projections, so each field is looked
-    up once and the generated code stays small.
-    """
+    'bad_number' when a numeric field is not a number, else NULL."""
     bound = _bound_records(extract_text)
-    texts = bound.select(
+    kinds = F.array(*[F.lit(kind) for _, _, kind in SOURCE_COLUMNS])
+    canonical = bound.select(
         "file_name",
         "line_no",
         (F.size("fields") != F.size("header")).alias("_wrong_count"),
-        *[_raw_value(header_name).alias(name) for header_name, name, _ in SOURCE_COLUMNS],
+        _canonical_fields().alias("_values"),
+    )
+    flagged = canonical.withColumn(
+        "_bad", F.exists(F.zip_with(F.col("_values"), kinds, _bad_number), lambda flag: flag)
     )
-    typed, bad = [], []
-    for _, name, kind in SOURCE_COLUMNS:
-        value, is_bad = _typed(F.col(name), kind)
-        typed.append(value.alias(name))
-        if kind != "string":
-            bad.append(F.coalesce(is_bad, F.lit(False)))
-    any_bad = F.exists(F.array(*bad), lambda flag: flag)
-    reason = F.when(F.col("_wrong_count"), F.lit("field_count")).when(any_bad, F.lit("bad_number"))
-    return texts.select("file_name", "line_no", *typed, reason.alias("reject_reason"))
+    typed = []
+    for i, (_, name, kind) in enumerate(SOURCE_COLUMNS):
+        text = F.col("_values")[i]
+        typed.append((text if kind == "string" else text.try_cast(kind)).alias(name))
+    reason = F.when(F.col("_wrong_count"), F.lit("field_count")).when(F.col("_bad"), F.lit("bad_number"))
+    return flagged.select("file_name", "line_no", *typed, reason.alias("reject_reason"))
 
 
 def csv_reject_records(extract_text: DataFrame) -> DataFrame:
