@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.plans import approx, backfill, delivery, history, landed, learn, lines, quality, refresh, sales, star, warehouse
 from orderstar.session import fresh_dir, fresh_name
-from orderstar.sources import extract_csv, tables
+from orderstar.sources import extract_csv, landing, tables
 
 
 def fresh_warehouse(spark: SparkSession, purpose: str) -> warehouse.Warehouse:
@@ -333,8 +333,27 @@ def extract_to_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Land the accepted extract records as a new snapshot in a fresh landing
     area and return the landed rows."""
     root = fresh_dir(spark, "landing")
-    landed = refresh.extract_to_snapshot(tables.extract_text(spark, folder), root)
-    return refresh.landed_rows(root, landed.snapshot, spark)
+    report = refresh.extract_to_snapshot(tables.extract_text(spark, folder), root)
+    return refresh.landed_rows(root, report.snapshot, spark)
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the extract files in a fresh landing area, load the newest
+    landing as the raw table, and report rows, columns and bytes at each
+    step: the counts a daily load prints to its run log."""
+    root = fresh_dir(spark, "audit-landing")
+    report = refresh.extract_to_snapshot(tables.extract_text(spark, folder), root)
+    wh = fresh_warehouse(spark, "audit")
+    loaded = warehouse.load_latest_snapshot(
+        wh, landing.read_order_lines(spark, root), landing.read_landings(spark, root)
+    )
+    rows = [
+        ("extract", report.rows + report.rejected, report.columns, None),
+        ("land", report.rows, report.columns, report.bytes),
+        ("reject", report.rejected, None, None),
+        ("load", loaded["rows"], loaded["columns"], None),
+    ]
+    return spark.createDataFrame(rows, "step string, rows bigint, columns bigint, bytes bigint")
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,3 +134,12 @@ def test_landing_refuses_to_overwrite(spark, tmp_path):
         refresh.extract_to_snapshot(extract, root, when)
     log = read_landings(spark, root).collect()
     assert [(r["snapshot"], r["complete"]) for r in log] == [("supply_chain_20200102_030405", True)]
+
+
+def test_load_audit_adds_up(spark, data_root):
+    from orderstar import jobs
+
+    steps = {r["step"]: r for r in jobs.load_audit(spark, os.path.join(data_root, "sf0.001")).collect()}
+    assert steps["extract"]["rows"] == steps["land"]["rows"] + steps["reject"]["rows"]
+    assert steps["load"]["rows"] == steps["land"]["rows"]
+    assert steps["land"]["columns"] == 53 and steps["load"]["columns"] == 55 and steps["land"]["bytes"] > 0
