@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 def keep_newest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     """Rows whose ``version`` is the greatest among rows of the same ``key``.
 
-    Every row of that newest version stays, exact repeats included. Rows with
-    a NULL key are all kept; they bypass the shuffle altogether, so a flood of
-    NULL keys can never pile up in one task.
+    Every row of that newest version stays, exact repeats included (they
+    share rank 1). ``rank() = 1`` lets Spark drop older versions on the map
+    side (WindowGroupLimit) before the shuffle. Rows with a NULL key are all
+    kept; they bypass the shuffle altogether, so a flood of NULL keys can
+    never pile up in one task.
     """
     keyed = df.where(F.col(key).isNotNull())
-    newest = F.max(version).over(Window.partitionBy(key))
-    kept = keyed.withColumn("_newest", newest).where(F.col(version) == F.col("_newest")).drop("_newest")
+    newest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
+    kept = keyed.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
     return kept.unionByName(df.where(F.col(key).isNull()))
 
 

@@ -44,6 +44,11 @@ def test_latest_row_dimensions_cut_rows_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_merge_drops_older_versions_before_the_shuffle(spark, folder):
+    plan = _plan(jobs.current(spark, folder))
+    assert "rank(snapshot" in plan and "Partial" in plan
+
+
 def test_scans_read_only_needed_columns(spark, folder):
     plan = _plan(jobs.late_rate_by_mode(spark, folder))
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "order_item_id" in line][0]
