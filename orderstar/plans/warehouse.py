@@ -9,6 +9,7 @@ same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -124,10 +125,18 @@ def publish_staging_view(wh: Warehouse, spark: SparkSession, source_layer: str =
     return wh.table(spark, "staging", STAGING_VIEW)
 
 
-def publish_star(wh: Warehouse, staged: DataFrame) -> dict[str, int]:
-    """Write the six star tables, each replaced in full; returns rows written."""
+def publish_star(wh: Warehouse, staged: DataFrame, parallel: int = len(STAR_TABLES)) -> dict[str, int]:
+    """Write the six star tables, each replaced in full; returns rows written.
+
+    The six writes are independent Spark jobs, submitted from a small thread
+    pool so the scheduler runs them side by side instead of leaving the
+    cluster idle behind the smallest dimension's tail.
+    """
     built = star.build_star(staged)
-    return {name: wh.publish(built[name], "marts", name) for name in STAR_TABLES}
+    wh.ensure(staged.sparkSession, "marts")
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(wh.publish, built[name], "marts", name) for name in STAR_TABLES}
+        return {name: futures[name].result() for name in STAR_TABLES}
 
 
 def read_star(wh: Warehouse, spark: SparkSession) -> dict[str, DataFrame]:
