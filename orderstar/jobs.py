@@ -99,6 +99,10 @@ def sla_by_mode_month(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.sla_by_mode_month(staged(spark, folder))
 
 
+def late_rate_by_segment_month(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.late_rate_by_segment_month(staged(spark, folder))
+
+
 def rolling_7day_late_rate(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.rolling_7day_late_rate(staged(spark, folder))
 

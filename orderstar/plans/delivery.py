@@ -136,6 +136,19 @@ def sla_by_mode_month(staged: DataFrame) -> DataFrame:
     )
 
 
+def late_rate_by_segment_month(staged: DataFrame) -> DataFrame:
+    """Monthly lines, late rate and mean delay per customer segment and
+    shipping mode, for account reviews: which kinds of customer the late
+    modes hit, month by month. Segment is the line's own, as staged."""
+    fact = _fact(staged, "customer_segment", "shipping_mode").where(F.col("order_date_key").isNotNull())
+    keys = ["customer_segment", "shipping_mode", month_start(F.col("order_date_key")).alias("order_month")]
+    return fact.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        late_rate().alias("late_rate"),
+        F.avg("shipping_delay_days").alias("avg_delay_days"),
+    )
+
+
 def _daily_by_mode(staged: DataFrame) -> DataFrame:
     fact = _fact(staged, "shipping_mode").where(F.col("order_date_key").isNotNull())
     return fact.groupBy("shipping_mode", F.col("order_date_key").alias("day")).agg(
