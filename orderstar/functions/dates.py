@@ -80,3 +80,13 @@ def calendar_attributes(date_key: Column) -> dict[str, Column]:
 def calendar_columns(date_key: Column) -> list[Column]:
     """The nine calendar attributes as named columns, in dimension order."""
     return [column.alias(name) for name, column in calendar_attributes(date_key).items()]
+
+
+def wall_clock(value) -> Column:
+    """A zone-less timestamp literal for a Python datetime.
+
+    ``F.lit(datetime)`` makes a zone-aware timestamp, which shifts by the
+    session time zone when compared with or cast to a zone-less one; going
+    through text keeps the wall-clock value exactly.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

@@ -26,6 +26,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.dates import wall_clock
 from orderstar.plans.history import order_summary
 from orderstar.plans.star import fact_order_items
 from orderstar.schema import DESTINATION_COLUMNS
@@ -106,10 +107,10 @@ def late_delivery_classifier(staged: DataFrame, cutoff: dt.datetime = CUTOFF) ->
         ORDER_TIME_NUMBERS + ["order_weekday", "order_hour"],
     ).withColumn(label, F.col(label).cast("double"))
     numbers = ORDER_TIME_NUMBERS + ["order_weekday", "order_hour"]
-    train = lines.where(F.col("order_date") < F.lit(cutoff))
-    test = lines.where(F.col("order_date") >= F.lit(cutoff))
+    train = lines.where(F.col("order_date") < wall_clock(cutoff))
+    test = lines.where(F.col("order_date") >= wall_clock(cutoff))
     split = cutoff - dt.timedelta(days=VALIDATION_DAYS)
-    fit_part, check_part = train.where(F.col("order_date") < F.lit(split)), train.where(F.col("order_date") >= F.lit(split))
+    fit_part, check_part = train.where(F.col("order_date") < wall_clock(split)), train.where(F.col("order_date") >= wall_clock(split))
     trial = _classifier(fit_part, ORDER_TIME_CATEGORIES, numbers, label)
     rates, overall = _rate_by(fit_part, "shipping_mode", label)
     checked = _apply_rate(trial.transform(check_part), rates, "shipping_mode", overall)
@@ -136,8 +137,8 @@ def shipping_days_regression(staged: DataFrame, cutoff: dt.datetime = CUTOFF) ->
     """
     label = "shipping_days_real"
     lines = staged.where(F.col(label).isNotNull() & F.col("order_date").isNotNull())
-    train = lines.where(F.col("order_date") < F.lit(cutoff))
-    test = lines.where(F.col("order_date") >= F.lit(cutoff))
+    train = lines.where(F.col("order_date") < wall_clock(cutoff))
+    test = lines.where(F.col("order_date") >= wall_clock(cutoff))
     median = lambda: F.percentile_approx(F.col(label).cast("double"), 0.5, 10000)
     by_pair = train.groupBy("shipping_mode", "shipping_days_scheduled").agg(median().alias("_pair"))
     by_mode = train.groupBy("shipping_mode").agg(median().alias("_mode"))
@@ -178,10 +179,10 @@ def fraud_classifier(staged: DataFrame, cutoff: dt.datetime = CUTOFF) -> DataFra
     suspected fraud, from a logistic regression over order attributes (the
     overall training fraud rate is used instead if it validates better)."""
     orders = fraud_orders(staged)
-    train = orders.where(F.col("order_date") < F.lit(cutoff))
-    test = orders.where(F.col("order_date") >= F.lit(cutoff))
+    train = orders.where(F.col("order_date") < wall_clock(cutoff))
+    test = orders.where(F.col("order_date") >= wall_clock(cutoff))
     split = cutoff - dt.timedelta(days=VALIDATION_DAYS)
-    fit_part, check_part = train.where(F.col("order_date") < F.lit(split)), train.where(F.col("order_date") >= F.lit(split))
+    fit_part, check_part = train.where(F.col("order_date") < wall_clock(split)), train.where(F.col("order_date") >= wall_clock(split))
     trial = _classifier(fit_part, FRAUD_CATEGORIES, FRAUD_NUMBERS, "label")
     rate = fit_part.agg(F.avg("label")).first()[0] or 0.0
     checked = trial.transform(check_part)

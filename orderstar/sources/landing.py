@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.functions.dates import wall_clock
 from orderstar.schema import EXTRACT_COLUMNS, LANDED_COLUMNS, LANDED_SCHEMA
 
 LANDINGS_SCHEMA = "snapshot string, landed_at timestamp_ntz, complete boolean, source_file string"
@@ -66,7 +67,7 @@ def land_snapshot(
     if _exists(spark, target):
         raise SnapshotExists(target)
     stamp = landed_at.replace(tzinfo=None)
-    rows = extract.select(*EXTRACT_COLUMNS, F.lit(stamp).cast("timestamp_ntz").alias("landed_at"))
+    rows = extract.select(*EXTRACT_COLUMNS, wall_clock(stamp).alias("landed_at"))
     try:
         rows.write.mode("errorifexists").parquet(target)
     except Exception:

@@ -77,3 +77,18 @@ def test_geography_mean_rounds_half_away_from_zero(spark):
     frame = spark.createDataFrame(rows, "order_city string, order_state string, order_country string, order_region string, market string, latitude double, longitude double")
     out = dim_geography(frame).first()
     assert out.latitude == 0.0001 and out.longitude == -0.0001
+
+
+def test_wall_clock_literal_ignores_session_time_zone(spark):
+    from orderstar.functions.dates import wall_clock
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        frame = spark.createDataFrame([(dt.datetime(2017, 9, 30, 23, 59),), (dt.datetime(2017, 10, 1, 0, 0),)], "t timestamp_ntz")
+        before = frame.where(F.col("t") < wall_clock(dt.datetime(2017, 10, 1))).collect()
+        value = spark.range(1).select(wall_clock(dt.datetime(2020, 1, 2, 3, 4, 5))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.t for r in before] == [dt.datetime(2017, 9, 30, 23, 59)]
+    assert value == dt.datetime(2020, 1, 2, 3, 4, 5)
