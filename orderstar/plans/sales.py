@@ -76,11 +76,12 @@ def discount_profit_bands(staged: DataFrame) -> DataFrame:
 
 
 def department_sales_share(staged: DataFrame) -> DataFrame:
-    """Each department's net sales and share of the total. The total is a
-    window over one row per department."""
-    per_department = staged.groupBy("department_name").agg(exact_sum("item_total").alias("sales"))
-    total = F.sum("sales").over(Window.partitionBy())
-    return per_department.select("department_name", "sales", ratio(F.col("sales"), total).alias("share"))
+    """Each department's net sales and share of the total. The total is one
+    scalar computed from the per-department sums."""
+    per_department = staged.groupBy("department_name").agg(exact_sum("item_total").alias("sales")).checkpoint()
+    total = per_department.agg(F.sum("sales")).first()[0]
+    share = ratio(F.col("sales"), F.lit(total).cast("double")) if total is not None else F.lit(None).cast("double")
+    return per_department.select("department_name", "sales", share.alias("share"))
 
 
 def fraud_share_by_region(staged: DataFrame) -> DataFrame:
