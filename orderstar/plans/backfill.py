@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderstar.plans.lines import counted_lines
 from orderstar.plans.warehouse import Warehouse, apply_snapshots
+from orderstar.sources.landing import path_exists
 
 LOG_SCHEMA = "snapshot string, lines bigint, position bigint, version bigint"
 
@@ -32,16 +33,16 @@ def _version_path(wh: Warehouse, version: int) -> str:
 
 
 def _read_log(spark: SparkSession, wh: Warehouse) -> list:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(wh)).collect()
-    except Exception as error:  # no log yet: nothing applied
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return []
-        raise
+    """Applied-log rows; none before the first committed step."""
+    if not path_exists(spark, _log_path(wh)):
+        return []
+    return spark.read.schema(LOG_SCHEMA).parquet(_log_path(wh)).collect()
 
 
 def applied_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The applied snapshots: name, rows landed, 1-based position in name order."""
+    if not path_exists(spark, _log_path(wh)):
+        return spark.createDataFrame([], "snapshot string, lines bigint, position bigint")
     return spark.read.schema(LOG_SCHEMA).parquet(_log_path(wh)).select("snapshot", "lines", "position")
 
 

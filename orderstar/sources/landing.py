@@ -40,7 +40,8 @@ def landings_path(root: str) -> str:
     return f"{root.rstrip('/')}/landings"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system Spark reads it from."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -64,7 +65,7 @@ def land_snapshot(
     spark = extract.sparkSession
     name = snapshot_name(landed_at, prefix)
     target = f"{order_lines_path(root)}/snapshot={name}"
-    if _exists(spark, target):
+    if path_exists(spark, target):
         raise SnapshotExists(target)
     stamp = landed_at.replace(tzinfo=None)
     rows = extract.select(*EXTRACT_COLUMNS, wall_clock(stamp).alias("landed_at"))
