@@ -239,6 +239,10 @@ def late_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landed.late_landing_lines(current(spark, folder))
 
 
+def landing_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.landing_latency_percentiles(tables.order_lines(spark, folder), tables.landings(spark, folder))
+
+
 def stage_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return landed.stage_row_reconciliation(tables.order_lines(spark, folder), tables.landings(spark, folder))
 

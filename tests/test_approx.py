@@ -72,3 +72,28 @@ def test_stratified_sample_sizes_and_rates(spark, folder):
         assert len(part) == min(1000, n)
         if n > 1000:
             assert abs(part["late_delivery_risk"].mean() - rate) <= 0.05
+
+
+def test_landing_latency_percentiles_within_rank_error(spark, folder):
+    got = {r["snapshot"]: r for r in jobs.landing_latency_percentiles(spark, folder).collect()}
+    exact = _exact(
+        folder,
+        "SELECT snapshot, (epoch(landed_at) - epoch(ts)) / 3600.0 AS h FROM ("
+        " SELECT snapshot, landed_at, CASE WHEN regexp_full_match(order_date_text,"
+        " '([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})')"
+        " AND CAST(regexp_extract(order_date_text, '^([0-9]+)/', 1) AS INT) BETWEEN 1 AND 12"
+        " AND CAST(regexp_extract(order_date_text, ' ([0-9]+):', 1) AS INT) <= 23"
+        " AND CAST(regexp_extract(order_date_text, ':([0-9]+)$', 1) AS INT) <= 59"
+        " THEN try_strptime(order_date_text, '%m/%d/%Y %H:%M') END AS ts FROM counted"
+        ") WHERE ts IS NOT NULL",
+    )
+    groups = exact.groupby("snapshot")["h"].apply(list).to_dict()
+    assert set(got) == set(groups)
+    for snapshot, values in groups.items():
+        row = got[snapshot]
+        assert row["lines"] == len(values)
+        for q, name in [(0.5, "p50_hours"), (0.95, "p95_hours")]:
+            v = row[name]
+            below = sum(1 for x in values if x <= v + 1e-9) / len(values)
+            above = sum(1 for x in values if x >= v - 1e-9) / len(values)
+            assert below >= q - 0.01 and above >= 1 - q - 0.01, (snapshot, name)
