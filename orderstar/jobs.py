@@ -99,6 +99,10 @@ def sla_by_mode_month(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.sla_by_mode_month(staged(spark, folder))
 
 
+def mode_switch_savings(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.mode_switch_savings(staged(spark, folder), min_lines=30)
+
+
 def late_rate_by_segment_month(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.late_rate_by_segment_month(staged(spark, folder))
 

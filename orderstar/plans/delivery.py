@@ -69,6 +69,43 @@ def worst_routes(staged: DataFrame, k: int = 10, min_lines: int = 30) -> DataFra
     return ranked.select("rank", *route, "lines", "late_lines", "late_rate")
 
 
+def mode_switch_savings(staged: DataFrame, min_lines: int = 30) -> DataFrame:
+    """Per route (destination region and country): the most punctual shipping
+    mode among modes with at least ``min_lines`` flagged lines (lowest late
+    rate, then more lines, then name), and how many of the route's late
+    lines would be avoided at that mode's late rate.
+
+    Lines reduce to one row per route and mode before the window, which then
+    spans a handful of modes per route.
+    """
+    route = ["order_region", "order_country"]
+    flagged = _fact(staged, *route, "shipping_mode").where(F.col("late_delivery_risk").isNotNull())
+    per_mode = flagged.groupBy(*route, "shipping_mode").agg(
+        F.count(F.lit(1)).alias("lines"), late_lines().alias("late_lines")
+    ).withColumn("late_rate", F.col("late_lines") / F.col("lines"))
+    by_route = Window.partitionBy(*route)
+    eligible = F.col("lines") >= min_lines
+    best_order = Window.partitionBy(*route).orderBy(
+        (~eligible).asc(), F.col("late_rate").asc(), F.col("lines").desc(), F.col("shipping_mode").asc_nulls_last()
+    )
+    ranked = per_mode.select(
+        *route, "shipping_mode", "lines", "late_lines", "late_rate", eligible.alias("_eligible"),
+        F.sum("lines").over(by_route).alias("route_lines"),
+        F.sum("late_lines").over(by_route).alias("route_late_lines"),
+        F.row_number().over(best_order).alias("_pick"),
+    )
+    best = ranked.where((F.col("_pick") == 1) & F.col("_eligible"))
+    avoidable = F.col("route_late_lines") - F.col("route_lines") * F.col("late_rate")
+    return best.select(
+        *route,
+        F.col("shipping_mode").alias("best_mode"),
+        F.col("late_rate").alias("best_late_rate"),
+        F.col("route_lines").alias("lines"),
+        F.col("route_late_lines").alias("late_lines"),
+        avoidable.alias("late_lines_avoidable"),
+    )
+
+
 STATUS_COUNTS = [
     ("Advance shipping", "advance_lines"),
     ("Late delivery", "late_status_lines"),
