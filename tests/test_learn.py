@@ -123,3 +123,31 @@ def test_frequent_sets_are_exact(spark, data_root, name):
     expected = {tuple(sorted(k)): v for k, v in _frequent_sets(baskets, support).items()}
     got = {tuple(r["items"]): r["orders"] for r in learn.frequent_product_sets(staged).collect()}
     assert got == expected
+
+
+def _great_circle(lat1, lon1, lat2, lon2):
+    p1, p2 = np.radians(lat1), np.radians(lat2)
+    dl = np.radians(lon2 - lon1)
+    return np.arccos(np.clip(np.sin(p1) * np.sin(p2) + np.cos(p1) * np.cos(p2) * np.cos(dl), -1, 1))
+
+
+def test_hubs_assign_each_destination_to_its_nearest_centre(staged):
+    hubs = learn.destination_hub_clusters(staged, hubs=8).toPandas()
+    keys = ["order_city", "order_state", "order_country", "order_region", "market"]
+    assert not hubs.duplicated(keys).any()
+    centres = hubs.groupby("hub")[["hub_latitude", "hub_longitude"]].first()
+    assert len(centres) <= 8
+    for row in hubs.itertuples():
+        distances = {h: _great_circle(row.latitude, row.longitude, c.hub_latitude, c.hub_longitude) for h, c in centres.iterrows()}
+        best = min(distances.values())
+        assert distances[row.hub] <= best + 1e-6
+
+
+def test_delay_attributions_balance_across_routes(staged):
+    drivers = learn.route_delay_drivers(staged).toPandas()
+    per_route = drivers.groupby(["order_region", "order_country", "shipping_mode"], dropna=False)
+    assert (per_route.driver.nunique() == len(learn.DRIVER_CATEGORIES) + len(learn.DRIVER_NUMBERS)).all()
+    assert (per_route.driver_rank.apply(lambda r: sorted(r) == list(range(1, len(r) + 1)))).all()
+    weighted = (drivers.mean_attribution_days * drivers.lines).groupby(drivers.driver).sum()
+    total_lines = drivers.groupby(["order_region", "order_country", "shipping_mode"], dropna=False).lines.first().sum()
+    assert (weighted.abs() / total_lines < 1e-6).all()
