@@ -74,7 +74,7 @@ def _rate_by(train: DataFrame, key: str, label: str) -> tuple[DataFrame, float]:
     return train.groupBy(key).agg(F.avg(label).alias("_rate")), float(overall if overall is not None else 0.5)
 
 
-def _apply_rate(df: DataFrame, rates: DataFrame, key: str, overall: float) -> Column:
+def _apply_rate(df: DataFrame, rates: DataFrame, key: str, overall: float) -> DataFrame:
     return df.join(rates, df[key].eqNullSafe(rates[key]), "left").drop(rates[key]).withColumn(
         "_rule", F.coalesce(F.col("_rate"), F.lit(overall))
     )
