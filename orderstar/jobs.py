@@ -66,7 +66,10 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
-    return star.star_join(star.build_star(staged(spark, folder)))
+    """The fact widened with dimension attributes. The fact and all five
+    dimensions derive from the staged lines, so those are checkpointed to the
+    shared folder once instead of being derived six times."""
+    return star.star_join(star.build_star(staged(spark, folder).checkpoint()))
 
 
 # Delivery reports --------------------------------------------------------------
