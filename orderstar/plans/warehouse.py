@@ -125,18 +125,26 @@ def publish_staging_view(wh: Warehouse, spark: SparkSession, source_layer: str =
     return wh.table(spark, "staging", STAGING_VIEW)
 
 
-def publish_star(wh: Warehouse, staged: DataFrame, parallel: int = len(STAR_TABLES)) -> dict[str, int]:
+def publish_star(
+    wh: Warehouse, staged: DataFrame, parallel: int = len(STAR_TABLES) + 1, alongside: dict | None = None
+) -> dict[str, int]:
     """Write the six star tables, each replaced in full; returns rows written.
 
-    The six writes are independent Spark jobs, submitted from a small thread
-    pool so the scheduler runs them side by side instead of leaving the
-    cluster idle behind the smallest dimension's tail.
+    The writes are independent Spark jobs, submitted from a small thread pool
+    so the scheduler runs them side by side instead of leaving the cluster
+    idle behind the smallest dimension's tail. ``alongside`` maps
+    ``(layer, name)`` to further independent tables to write in the same
+    pool; their row counts are returned under ``name``.
     """
     built = star.build_star(staged)
     wh.ensure(staged.sparkSession, "marts")
+    writes = {name: ("marts", name, built[name]) for name in STAR_TABLES}
+    for (layer, name), frame in (alongside or {}).items():
+        wh.ensure(staged.sparkSession, layer)
+        writes[name] = (layer, name, frame)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {name: pool.submit(wh.publish, built[name], "marts", name) for name in STAR_TABLES}
-        return {name: futures[name].result() for name in STAR_TABLES}
+        futures = {key: pool.submit(wh.publish, frame, layer, name) for key, (layer, name, frame) in writes.items()}
+        return {key: future.result() for key, future in futures.items()}
 
 
 def read_star(wh: Warehouse, spark: SparkSession) -> dict[str, DataFrame]:
@@ -152,9 +160,9 @@ def build_star(wh: Warehouse, order_lines: DataFrame, landings: DataFrame) -> Da
     spark = order_lines.sparkSession
     merge_current_lines(wh, order_lines, landings)
     current = wh.table(spark, "current", "order_lines")
-    wh.publish(lines.quarantine_bad_lines(current), "current", "quarantined_lines")
     staged = publish_staging_view(wh, spark)
-    counts = publish_star(wh, staged)
+    quarantined = {("current", "quarantined_lines"): lines.quarantine_bad_lines(current)}
+    counts = publish_star(wh, staged, alongside=quarantined)
     return spark.createDataFrame([(name, counts[name]) for name in STAR_TABLES], "table_name string, row_count bigint")
 
 
