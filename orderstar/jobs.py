@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.plans import approx, backfill, delivery, history, landed, learn, lines, quality, refresh, sales, star, warehouse
-from orderstar.session import fresh_dir, fresh_name
+from orderstar.session import fresh_dir, fresh_name, stored
 from orderstar.sources import extract_csv, landing, tables
 
 
@@ -67,9 +67,9 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """The fact widened with dimension attributes. The fact and all five
-    dimensions derive from the staged lines, so those are checkpointed to the
+    dimensions derive from the staged lines, so those are written to the
     shared folder once instead of being derived six times."""
-    return star.star_join(star.build_star(staged(spark, folder).checkpoint()))
+    return star.star_join(star.build_star(stored(staged(spark, folder), "staged")))
 
 
 # Delivery reports --------------------------------------------------------------

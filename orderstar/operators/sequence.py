@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from orderstar.session import checkpointed
 
 
 def running_total(
@@ -85,7 +86,7 @@ def runs(
     starts a new run."""
     # Positions feed a self-join; checkpointing them to the shared folder
     # keeps the input's lineage from being evaluated twice.
-    positioned = position_in_sequence(df, [key], ordering, bucket, "_position").checkpoint()
+    positioned = checkpointed(position_in_sequence(df, [key], ordering, bucket, "_position"))
     with_prev = with_previous(positioned, [key], "_position", attributes, "_prev_")
     same = F.lit(True)
     for a in attributes:

@@ -16,6 +16,7 @@ from orderstar.functions.measures import exact_sum
 from orderstar.operators.ranking import global_rank
 from orderstar.operators.sequence import position_in_sequence, runs, with_next_start, with_previous
 from orderstar.schema import CUSTOMER_ATTRIBUTES
+from orderstar.session import checkpointed
 
 
 def order_summary(staged: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
         "customer_id", "order_id", "order_date"
     )
     ordering = [F.col("order_date").asc(), F.col("order_id").asc()]
-    positioned = position_in_sequence(dated, ["customer_id"], ordering, _day("order_date"), "_position").checkpoint()
+    positioned = checkpointed(position_in_sequence(dated, ["customer_id"], ordering, _day("order_date"), "_position"))
     linked = with_previous(positioned, ["customer_id"], "_position", ["order_date"], "previous_")
     gap = F.datediff(F.to_date("order_date"), F.to_date("previous_order_date")).cast("bigint")
     return linked.select("customer_id", "order_id", "order_date", "previous_order_date", gap.alias("gap_days"))
@@ -130,7 +131,7 @@ def customer_rfm(orders: DataFrame) -> DataFrame:
     recency = F.datediff(F.lit(latest), F.col("_last")).cast("bigint") if latest is not None else F.lit(None).cast("bigint")
     # One row per customer, ranked three times: checkpoint it once so the
     # order roll-up is not recomputed for every ranking.
-    scored = per_customer.withColumn("recency_days", recency).checkpoint()
+    scored = checkpointed(per_customer.withColumn("recency_days", recency))
     totals = scored.agg(F.count("recency_days").alias("n_r"), F.count(F.lit(1)).alias("n")).first()
     scored = global_rank(scored, "recency_days", ascending=False, name="_r")
     scored = global_rank(scored, "orders", ascending=True, name="_f")

@@ -9,6 +9,7 @@ from orderstar.functions.dates import month_start
 from orderstar.functions.measures import exact_sum, ratio
 from orderstar.plans.star import fact_order_items
 from orderstar.schema import DESTINATION_COLUMNS
+from orderstar.session import checkpointed
 
 
 def _with_product(fact: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
@@ -78,7 +79,7 @@ def discount_profit_bands(staged: DataFrame) -> DataFrame:
 def department_sales_share(staged: DataFrame) -> DataFrame:
     """Each department's net sales and share of the total. The total is one
     scalar computed from the per-department sums."""
-    per_department = staged.groupBy("department_name").agg(exact_sum("item_total").alias("sales")).checkpoint()
+    per_department = checkpointed(staged.groupBy("department_name").agg(exact_sum("item_total").alias("sales")))
     total = per_department.agg(F.sum("sales")).first()[0]
     share = ratio(F.col("sales"), F.lit(total).cast("double")) if total is not None else F.lit(None).cast("double")
     return per_department.select("department_name", "sales", share.alias("share"))

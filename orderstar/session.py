@@ -8,11 +8,10 @@ sub-folder, so reruns never read or clobber another run's files.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -25,21 +24,34 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.split("[")[0] == "local":
         raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     folder = tempfile.mkdtemp(prefix="orderstar-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder below the shared folder for one run of a job."""
-    path = f"{shared_dir(spark)}/orderstar/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new, unused folder below the shared folder for one run of
+    a job. Whatever writes there first creates it, on any file system."""
+    return f"{shared_dir(spark)}/orderstar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written once as Parquet below the shared folder and read back.
+
+    Later steps scan only the columns they need instead of deriving the rows
+    again, and no lost executor can take them away."""
+    spark = rows.sparkSession
+    path = fresh_dir(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows.checkpoint()`` in a session that may not have named a folder yet."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def fresh_name(prefix: str) -> str:
