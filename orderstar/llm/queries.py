@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import bpe, lines, quality, simhash
+from orderstar.llm import bpe, contamination, licenses, lines, mixing, pii, quality, simhash, substrings
 from orderstar.sources.tables import read_table
 
 #: The vocabulary that ``token_digests`` encodes with, a file of the tokenizer folder.
@@ -43,3 +43,43 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and whether the quality rules keep it."""
     return quality.judge_documents(read_table(spark, folder, "documents"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license phrases and notices: how many, where, and which licenses they name."""
+    found = licenses.scan(read_table(spark, folder, "documents"))
+    phrases = F.filter("licenses", lambda s: s["phrase"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform(phrases, lambda s: s["first_word"].cast("long"))
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda s: s["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, words removed because an earlier document holds the passage, and a digest of the rest."""
+    left = substrings.without_earlier_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and the share of it that was found."""
+    found = contamination.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(F.col("document").alias("doc_id"), F.col("item").alias("item_id"), "share", "verbatim")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under models learnt from six sevenths of all documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return mixing.score(read_table(spark, folder, "documents").withColumn("held_out", held_out), "held_out")
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts of the kinds that a check confirms, and all spans."""
+    found = pii.personal_data(read_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    checked = F.filter("spans", lambda s: s["kind"].isin(pii.CHECKED))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.CHECKED), F.sha2(listed(checked), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
