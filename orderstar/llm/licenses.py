@@ -76,20 +76,17 @@ def license_spans(
         hits.groupBy(*place, (F.col("at") - F.col("template_at")).alias("diagonal"))
         .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.size(F.collect_set("template_at")).alias("votes"))
     )
-    exact = diagonals.where("phrase AND votes = runs").select(
-        "document", "version", "label", "phrase", F.col("first").alias("first_word"), (F.col("last") + GRAM - 1).alias("last_word"), F.lit(1.0).alias("share")
-    )
     along = Window.partitionBy("document", "version", "template").orderBy("first", "diagonal")
     apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(along)) > NEAR) | (F.col("first") - F.lag("last").over(along) > NEAR + GRAM)
     merged = (
-        diagonals.where("NOT phrase")
-        .withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
+        diagonals.withColumn("starts", (F.col("phrase") | F.coalesce(apart, F.lit(True))).cast("int"))
         .withColumn("span", F.sum("starts").over(along))
         .groupBy(*place, "span")
         .agg(F.min("first").alias("first_word"), (F.max("last") + GRAM - 1).alias("last_word"), F.least(F.sum("votes") / F.first("runs"), F.lit(1.0)).alias("share"))
-        .where((F.col("share") >= min_share) & (F.col("last_word") - F.col("first_word") < 1.5 * (F.col("runs") + GRAM)))
     )
-    return exact.unionByName(merged.select(exact.columns))
+    compact = F.col("last_word") - F.col("first_word") < 1.5 * (F.col("runs") + GRAM)
+    whole = F.when(F.col("phrase"), F.col("share") == 1).otherwise((F.col("share") >= min_share) & compact)
+    return merged.where(whole).select("document", "version", "label", "phrase", "first_word", "last_word", "share")
 
 
 def scan(docs: DataFrame, min_share: float = 0.75, id_column: str = "doc_id", text: str = "text") -> DataFrame:
