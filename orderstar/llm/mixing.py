@@ -36,10 +36,10 @@ ORDERS = (2, 4, 6)
 TABLE_BITS = 22
 SHARDS = 16
 END = 256
-#: Frequent bytes in about their order; they get short codes.
-FREQUENT = b" etnaoihrsdlu\xc3cmgfpwbyv.\n,k\xa9zqjTAEIxSOHD\xa8\xb3\xbc\xa4\xb60123456789"
+#: Frequent bytes of European languages in about their order; they get short codes.
+FREQUENT = b" enthairosd\xc3ulcm.gpbf,wyv\xa9kzT\nEAxqOISH\xa8\xb3\xbcjNRDL10%&*!$|#\xa42"
 #: Texts are cut into stretches of so many choices, and processed about so many bytes at a time.
-STRETCH, SLICE_BYTES = 1024, 1 << 20
+STRETCH, SLICE_BYTES = 512, 1 << 18
 #: Weights to start from, by the number of longer contexts that training has seen, and the rate of refinement.
 WEIGHTS = np.array([[1.0, 0.0, 0.0], [0.2, 0.8, 0.0], [0.15, 0.5, 0.5]], np.float32)
 RATE, HALF = np.float32(0.03), np.float32(0.5)
@@ -60,7 +60,7 @@ class Code(NamedTuple):
 
 
 def code_tree() -> Code:
-    weight = {symbol: 1e-4 for symbol in range(257)} | {symbol: 1 / (rank + 2) for rank, symbol in enumerate(FREQUENT)}
+    weight = {symbol: 1e-4 for symbol in range(257)} | {symbol: 0.86**rank for rank, symbol in enumerate(FREQUENT)}
     heap = [(w, symbol, [(symbol, [])]) for symbol, w in weight.items()]
     heapq.heapify(heap)
     for node in range(256):
