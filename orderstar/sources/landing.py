@@ -104,8 +104,3 @@ def write_landing_area(order_lines: DataFrame, landings: DataFrame, root: str) -
     ranged = order_lines.select(*LANDED_COLUMNS).repartitionByRange("snapshot", "order_item_id")
     ranged.write.mode("errorifexists").partitionBy("snapshot").parquet(order_lines_path(root))
     landings.selectExpr("snapshot", "landed_at", "complete", "source_file").write.mode("errorifexists").parquet(landings_path(root))
-
-
-def stream_schema():
-    """Schema of the landed table as a streaming source reads it."""
-    return LANDED_SCHEMA
