@@ -13,38 +13,43 @@ spread evenly however large a key is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from orderstar.session import checkpointed
 
 
-def running_total(
-    df: DataFrame,
-    keys: Sequence[str],
-    ordering: Sequence[Column],
-    bucket: Column,
-    weight: Column,
-    name: str,
+def _running(
+    df: DataFrame, keys: Sequence[str], ordering: Sequence[Column], bucket: Column, weight: Column, name: str,
+    over: Callable[[str], Column], combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    """Adds ``name``: ``over`` of the weights up to and including this row. ``combine``
+    joins the result for earlier buckets (NULL for the first) with that inside a bucket."""
+    keyed = list(keys)
+    staged = df.withColumn("_bucket", bucket).withColumn("_weight", weight.cast("bigint"))
+    inside = Window.partitionBy(*keyed, "_bucket").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_inside", over("_weight").over(inside))
+    per_bucket = staged.groupBy(*keyed, "_bucket").agg(over("_weight").alias("_bucket_total"))
+    earlier = Window.partitionBy(*keyed).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keyed, "_bucket", over("_bucket_total").over(earlier).alias("_offset"))
+    joined = staged.join(offsets, [*keyed, "_bucket"])
+    return joined.withColumn(name, combine(F.col("_offset"), F.col("_inside"))).drop("_bucket", "_weight", "_inside", "_offset")
+
+
+def running_total(df: DataFrame, keys: Sequence[str], ordering: Sequence[Column], bucket: Column, weight: Column, name: str) -> DataFrame:
     """Adds ``name``: the sum of ``weight`` over the key's rows up to and
     including this one in ``ordering``.
 
     ``bucket`` must not decrease along ``ordering``. Keys must be non-NULL.
     Rows tied in ``ordering`` are numbered in an arbitrary but fixed order.
     """
-    keyed = list(keys)
-    staged = df.withColumn("_bucket", bucket).withColumn("_weight", weight.cast("bigint"))
-    inside = Window.partitionBy(*keyed, "_bucket").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
-    staged = staged.withColumn("_inside", F.sum("_weight").over(inside))
-    per_bucket = staged.groupBy(*keyed, "_bucket").agg(F.sum("_weight").alias("_bucket_total"))
-    earlier = Window.partitionBy(*keyed).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *keyed, "_bucket", F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_offset")
-    )
-    joined = staged.join(offsets, [*keyed, "_bucket"])
-    return joined.withColumn(name, F.col("_offset") + F.col("_inside")).drop("_bucket", "_weight", "_inside", "_offset")
+    return _running(df, keys, ordering, bucket, weight, name, F.sum, lambda before, inside: F.coalesce(before, F.lit(0)) + inside)
+
+
+def running_max(df: DataFrame, keys: Sequence[str], ordering: Sequence[Column], bucket: Column, weight: Column, name: str) -> DataFrame:
+    """Like ``running_total``, with the greatest ``weight`` so far (NULL before the first)."""
+    return _running(df, keys, ordering, bucket, weight, name, F.max, F.greatest)
 
 
 def position_in_sequence(df: DataFrame, keys: Sequence[str], ordering: Sequence[Column], bucket: Column, name: str = "position") -> DataFrame:

@@ -48,7 +48,7 @@ def extract_to_snapshot(
     stamp = (landed_at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).replace(microsecond=0)
     parsed = extract_csv.parse_extract(extract_text)
     name, rows = landing.land_snapshot(parsed.where(F.col("reject_reason").isNull()), landing_root, stamp, source_file)
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select("file_name", "line_no", "reject_reason")
+    rejects = parsed.where(F.col("reject_reason").isNotNull()).select("file_name", "line_no", "reject_reason", "record")
     rejects.write.mode("errorifexists").parquet(f"{landing_root.rstrip('/')}/rejects/snapshot={name}")
     written = spark.read.parquet(f"{landing.order_lines_path(landing_root)}/snapshot={name}")
     size = written.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]

@@ -5,10 +5,13 @@ Latin-1 bytes and no line terminators; line 1 is the header. Fields are comma
 separated and a double-quoted field may hold commas, doubled quotes and line
 feeds, so one record can span several physical lines.
 
-Record boundaries come from a running count of quote characters per file: a
-line starts a record when an even number of quotes precede it. The running
-count uses the bucketed sequence operator, so a very large file is spread
-over many tasks instead of landing in one. Columns bind by header name, never
+Only a quote at the start of a field opens a quoted one; elsewhere it is an
+ordinary character. Whether a line starts inside a quoted field depends on the
+lines before it, so each line first tells how it would end in either case. Most
+lines end the same way whatever came before; the others keep or flip the state.
+The latest line of the first sort and the number of flips since then settle each
+line's start. Both come from the bucketed sequence operator, so a very large file
+is spread over many tasks instead of landing in one. Columns bind by header name, never
 by position: unknown headers are ignored and a missing column is NULL.
 """
 
@@ -17,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.operators.sequence import running_total
+from orderstar.operators.sequence import running_max, running_total
 from orderstar.schema import EXTRACT_COLUMNS, SOURCE_COLUMNS, SOURCE_HEADERS
 
 # pandas' default missing-value tokens: a field equal to one of these is NULL.
@@ -27,20 +30,21 @@ NULL_TOKENS = [
     "nan", "null",
 ]
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A comma followed by an even number of quotes up to the end of the record
-# lies outside any quoted field.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# The inside of a quoted field, and a whole field after its comma: quoted (text
+# after the closing quote belongs to it), never closed, or plain.
+QUOTED = '"(?:[^"]++|"")*+'
+FIELD = f',({QUOTED}(?:"[^,]*+|\\z)|[^,]*+)'
+# A line that ends inside a quoted field which it opened.
+LEFT_OPEN = f'^(?:(?:{QUOTED}"[^,]*+|[^",][^,]*+|),)*+{QUOTED}\\z'
 
 LINES_PER_BUCKET = 50_000
 
 
 def decoded_lines(extract_text: DataFrame) -> DataFrame:
-    """Physical lines as text, with the number of quote characters in each."""
-    text = F.decode(F.col("raw_line"), "ISO-8859-1")
-    lines = extract_text.select("file_name", "line_no", text.alias("text"))
-    return lines.withColumn("quotes", F.length("text") - F.length(F.regexp_replace("text", '"', "")))
+    """Physical lines as text."""
+    return extract_text.select("file_name", "line_no", F.decode(F.col("raw_line"), "ISO-8859-1").alias("text"))
 
 
 def records(extract_text: DataFrame) -> DataFrame:
@@ -49,10 +53,17 @@ def records(extract_text: DataFrame) -> DataFrame:
     records are dropped, as CSV readers skip blank lines."""
     lines = decoded_lines(extract_text.dropDuplicates(["file_name", "line_no"]))
     bucket = F.floor(F.col("line_no") / LINES_PER_BUCKET)
-    ordering = [F.col("line_no").asc()]
-    counted = running_total(lines, ["file_name"], ordering, bucket, F.col("quotes"), "_quotes_through")
-    starts = counted.withColumn("_starts", (((F.col("_quotes_through") - F.col("quotes")) % 2) == 0).cast("int"))
-    numbered = running_total(starts, ["file_name"], ordering, bucket, F.col("_starts"), "_record")
+    order = (["file_name"], [F.col("line_no").asc()], bucket)
+    # Whether a quoted field is open after the line: if none was before it, and if one was.
+    ends = lines.withColumns({"_fresh": F.col("text").rlike(LEFT_OPEN), "_within": F.concat(F.lit('"'), "text").rlike(LEFT_OPEN)})
+    flipped = running_total(ends, *order, (F.col("_fresh") & ~F.col("_within")).cast("int"), "_flips")
+    settled = F.col("line_no") * 2 + (F.col("_fresh").cast("int") + F.col("_flips")) % 2
+    known = running_max(flipped, *order, F.when(F.col("_fresh") == F.col("_within"), settled), "_settled")
+    open_after = (F.coalesce("_settled", F.lit(0)) + F.col("_flips")) % 2
+    closed = known.withColumn("_closes", 1 - open_after)
+    # A record ends where no quoted field is open; those ended before a line number its record.
+    ended = running_total(closed, *order, F.col("_closes"), "_ended")
+    numbered = ended.withColumn("_record", F.col("_ended") - F.col("_closes"))
     grouped = numbered.groupBy("file_name", "_record").agg(
         F.min("line_no").alias("line_no"),
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"),
@@ -68,11 +79,10 @@ def split_fields(record: Column) -> Column:
     quotes collapsed."""
 
     def unquote(field: Column) -> Column:
-        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-        inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(field)
+        inner = F.regexp_replace(F.regexp_extract(field, f'^({QUOTED})', 1).substr(F.lit(2), F.length(field)), '""', '"')
+        return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, f'^{QUOTED}"?', ""))).otherwise(field)
 
-    return F.transform(F.split(record, FIELD_SEPARATOR, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1), unquote)
 
 
 def _expected() -> Column:
@@ -106,7 +116,7 @@ def _bound_records(extract_text: DataFrame) -> DataFrame:
     """Data records with their fields and their file's header. The header
     table has one row per file; the planner broadcasts it when small."""
     recs = records(extract_text)
-    data = recs.where(F.col("line_no") > 1).select("file_name", "line_no", split_fields(F.col("record")).alias("fields"))
+    data = recs.where(F.col("line_no") > 1).select("file_name", "line_no", "record", split_fields(F.col("record")).alias("fields"))
     return data.join(header_lines(extract_text), "file_name")
 
 
@@ -137,14 +147,15 @@ def _bad_number(value: Column, kind: Column) -> Column:
 
 
 def parse_extract(extract_text: DataFrame) -> DataFrame:
-    """Every data record with its 53 typed columns and ``reject_reason``:
-    'field_count' when its field count differs from the header's, else
+    """Every data record with its 53 typed columns, its text as ``record`` and
+    ``reject_reason``: 'field_count' when its field count differs from the header's, else
     'bad_number' when a numeric field is not a number, else NULL."""
     bound = _bound_records(extract_text)
     kinds = F.array(*[F.lit(kind) for _, _, kind in SOURCE_COLUMNS])
     canonical = bound.select(
         "file_name",
         "line_no",
+        "record",
         (F.size("fields") != F.size("header")).alias("_wrong_count"),
         _canonical_fields().alias("_values"),
     )
@@ -156,7 +167,7 @@ def parse_extract(extract_text: DataFrame) -> DataFrame:
         text = F.col("_values")[i]
         typed.append((text if kind == "string" else text.try_cast(kind)).alias(name))
     reason = F.when(F.col("_wrong_count"), F.lit("field_count")).when(F.col("_bad"), F.lit("bad_number"))
-    return flagged.select("file_name", "line_no", *typed, reason.alias("reject_reason"))
+    return flagged.select("file_name", "line_no", *typed, "record", reason.alias("reject_reason"))
 
 
 def csv_reject_records(extract_text: DataFrame) -> DataFrame:

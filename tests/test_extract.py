@@ -106,6 +106,36 @@ def test_made_up_files(spark):
     _compare(spark, _made_up_extract(spark))
 
 
+def _one_file(spark, lines):
+    rows = [("a.csv", i + 1, text.encode("latin-1")) for i, text in enumerate(lines)]
+    return spark.createDataFrame(pd.DataFrame(rows, columns=["file_name", "line_no", "raw_line"]))
+
+
+def _line_with(**fields):
+    return ",".join(fields.get(name, "") for _, name, _ in SOURCE_COLUMNS)
+
+
+def test_quotes_inside_fields_and_numbers_with_line_feeds(spark, monkeypatch):
+    # Made-up records with quotes in odd places.
+    monkeypatch.setattr(extract_csv, "LINES_PER_BUCKET", 3)
+    lines = [
+        ",".join(SOURCE_HEADERS), _line_with(product_name='5" screen', order_item_id="1"), _line_with(order_item_id="2"),
+        _line_with(product_name='"a ""b"", c"d"e', order_item_id="3"), _line_with(product_name='"two', order_item_id='4'), 'lines, 6" and ""more"" ,"",', '"' + "," * 3,
+        _line_with(order_item_id='"12'), '"' + "," * 19, _line_with(order_item_id="5", product_name='x"y"'), _line_with(order_item_id="6"),
+    ]
+    _compare(spark, _one_file(spark, lines))
+
+
+def test_a_quote_that_never_closes_takes_the_rest_in_seconds(spark):
+    import time
+
+    lines = [",".join(SOURCE_HEADERS), _line_with(order_item_id="1"), _line_with(product_name='"open', order_item_id="2")] + [_line_with(order_item_id="3")] * 10_000
+    start = time.monotonic()
+    rejects = extract_csv.csv_reject_records(_one_file(spark, lines)).collect()
+    assert [(r.line_no, r.reason) for r in rejects] == [(3, "field_count")]
+    assert time.monotonic() - start < 60
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_shared_extract_table(spark, data_root, folder):
     _compare(spark, spark.read.parquet(os.path.join(data_root, folder, "extract_text.parquet")))
@@ -130,6 +160,8 @@ def test_landing_refuses_to_overwrite(spark, tmp_path):
     report = refresh.extract_to_snapshot(extract, root, when)
     assert report.snapshot == "supply_chain_20200102_030405"
     assert report.rows == 4 and report.columns == 53 and report.bytes > 0 and report.rejected == 3
+    kept = spark.read.parquet(f"{root}/rejects").collect()
+    assert "1,2,3" in {r.record for r in kept}
     with pytest.raises(SnapshotExists):
         refresh.extract_to_snapshot(extract, root, when)
     log = read_landings(spark, root).collect()
