@@ -4,7 +4,12 @@ Commands:
 
 ``run JOB FOLDER [--out PATH]``
     Run one job of ``orderstar.jobs`` over a folder of landed tables and
-    show its result, or write it as Parquet to ``--out``.
+    show its result, or write it as Parquet to ``--out``. ``quality_report``
+    exits with status 1 when any check fails.
+
+``publish FOLDER TARGET``
+    Merge and stage the landings of FOLDER once. Reports run over TARGET then
+    read the staged lines instead of merging all landings again.
 
 ``refresh EXTRACT_TABLE RULES_TABLE LANDING_ROOT WAREHOUSE_ROOT``
     The daily refresh: land the extract, load, stage, build the star and run
@@ -31,6 +36,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("folder")
     run.add_argument("--out")
+    publish = commands.add_parser("publish")
+    publish.add_argument("folder")
+    publish.add_argument("target")
     daily = commands.add_parser("refresh")
     daily.add_argument("extract_table")
     daily.add_argument("rules_table")
@@ -45,6 +53,10 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("errorifexists").parquet(args.out)
         else:
             result.show(50, truncate=False)
+        failed = args.job == "quality_report" and not result.where("NOT passed").isEmpty()
+        return int(failed)
+    if args.command == "publish":
+        jobs.publish_staged_lines(spark, args.folder, args.target)
         return 0
     extract = spark.read.parquet(args.extract_table)
     rules = spark.read.parquet(args.rules_table)

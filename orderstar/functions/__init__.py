@@ -9,7 +9,7 @@ from orderstar.functions.dates import (
     parse_date_text,
 )
 from orderstar.functions.keys import surrogate_key
-from orderstar.functions.measures import late_rate, on_time_rate, ratio, round_half_away
+from orderstar.functions.measures import late_rate, on_time_rate, ratio
 
 __all__ = [
     "calendar_attributes",
@@ -20,6 +20,5 @@ __all__ = [
     "on_time_rate",
     "parse_date_text",
     "ratio",
-    "round_half_away",
     "surrogate_key",
 ]

@@ -27,11 +27,6 @@ def on_time_rate(flag: str = "late_delivery_risk") -> Column:
     return ratio(F.count_if(F.col(flag) == 0), F.count(flag))
 
 
-def round_half_away(value: Column, digits: int) -> Column:
-    """Round to ``digits`` decimals, halves away from zero."""
-    return F.round(value, digits)
-
-
 def exact_sum(column: str) -> Column:
     """Sum of a money column as an exact decimal, returned as a double.
 

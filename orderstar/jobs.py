@@ -16,6 +16,10 @@ from orderstar.session import fresh_dir, fresh_name, stored
 from orderstar.sources import extract_csv, landing, tables
 
 
+#: Staged lines that reports read in place of the landings.
+STAGED_TABLE = "staged_lines"
+
+
 def fresh_warehouse(spark: SparkSession, purpose: str) -> warehouse.Warehouse:
     """A new warehouse below the shared folder, with schema names of its own."""
     return warehouse.Warehouse(fresh_dir(spark, purpose), prefix=fresh_name(purpose) + "_")
@@ -26,17 +30,33 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged lines: those that ``publish_staged_lines`` wrote to the folder,
+    or else merged and staged from its landings."""
+    published = f"{folder.rstrip('/')}/{STAGED_TABLE}.parquet"
+    if landing.path_exists(spark, published):
+        return spark.read.parquet(published)
     return lines.stage_order_lines(lines.valid_lines(current(spark, folder)))
 
 
+def publish_staged_lines(spark: SparkSession, folder: str, target: str) -> None:
+    """Merge the landings and stage their lines once, for all reports over ``target``."""
+    staged(spark, folder).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{STAGED_TABLE}.parquet")
+
+
 # Line layers -----------------------------------------------------------------
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return lines.quarantine_bad_lines(current(spark, folder))
+    """Write the current lines with malformed date texts to a table of their own and return it."""
+    wh = fresh_warehouse(spark, "quarantine")
+    wh.publish(lines.quarantine_bad_lines(current(spark, folder)), "current", "quarantined_lines")
+    return wh.table(spark, "current", "quarantined_lines")
 
 
 def stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return staged(spark, folder)
+    """Write the current line table, publish staging as a view over it and return the view."""
+    wh = fresh_warehouse(spark, "staging")
+    warehouse.merge_current_lines(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))
+    return warehouse.publish_staging_view(wh, spark)
 
 
 # Star --------------------------------------------------------------------------
@@ -119,7 +139,7 @@ def late_spike_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_late_rate(spark: SparkSession, folder: str) -> DataFrame:
-    lines_ = staged(spark, folder)
+    lines_ = stored(staged(spark, folder), "staged")
     return delivery.category_late_rate(lines_, star.dim_product(lines_))
 
 
@@ -154,11 +174,9 @@ def open_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
 # Checks ------------------------------------------------------------------------
 
 def _built_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Build and publish the star in a fresh warehouse, then read it back:
-    checks run against the written tables, not a recomputation."""
-    wh = fresh_warehouse(spark, "checks")
-    warehouse.build_star(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))
-    return warehouse.read_star(wh, spark)
+    """The star over staged lines that are written once; a check then derives
+    only the columns of the tables that its rules name."""
+    return star.build_star(stored(staged(spark, folder), "staged"))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +301,7 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
 # Sales -------------------------------------------------------------------------
 
 def sales_profit_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
-    lines_ = staged(spark, folder)
+    lines_ = stored(staged(spark, folder), "staged")
     return sales.sales_profit_by_category_month(lines_, star.dim_product(lines_))
 
 
@@ -292,7 +310,7 @@ def monthly_sales_running_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_per_market(spark: SparkSession, folder: str) -> DataFrame:
-    lines_ = staged(spark, folder)
+    lines_ = stored(staged(spark, folder), "staged")
     return sales.top_products_per_market(lines_, star.dim_product(lines_), k=5)
 
 

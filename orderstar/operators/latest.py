@@ -14,13 +14,12 @@ def keep_newest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     Every row of that newest version stays, exact repeats included (they
     share rank 1). ``rank() = 1`` lets Spark drop older versions on the map
     side (WindowGroupLimit) before the shuffle. Rows with a NULL key are all
-    kept; they bypass the shuffle altogether, so a flood of NULL keys can
-    never pile up in one task.
+    kept: each is a group of its own, so a flood of them spreads over all tasks.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    newest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
-    kept = keyed.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
-    return kept.unionByName(df.where(F.col(key).isNull()))
+    alone = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    newest_first = Window.partitionBy(key, "_alone").orderBy(F.col(version).desc())
+    ranked = df.withColumn("_alone", alone).withColumn("_rank", F.rank().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_alone", "_rank")
 
 
 def desc_nulls_last(columns: Sequence[str]) -> list[Column]:

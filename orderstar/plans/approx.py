@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.plans.star import fact_order_items
+from orderstar.session import checkpointed
 
 
 def approx_distinct_customers_by_market(staged: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -37,12 +38,10 @@ def heavy_hitter_customers(staged: DataFrame, min_share: float = 0.01) -> DataFr
     combined map-side), so the shares are exact rather than estimated, and
     only the final per-customer counts cross the network.
     """
-    fact = fact_order_items(staged)
-    total = fact.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    if not total:
-        return fact.sparkSession.createDataFrame([], "customer_id bigint, share_estimate double")
-    counts = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
-    shares = counts.select("customer_id", (F.col("lines") / F.lit(total)).alias("share_estimate"))
+    # The counts are kept, so that their total needs no second pass over the lines.
+    counts = checkpointed(fact_order_items(staged).groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines")))
+    total = counts.agg(F.sum("lines")).first()[0] or 1
+    shares = counts.where(F.col("customer_id").isNotNull()).select("customer_id", (F.col("lines") / F.lit(total)).alias("share_estimate"))
     return shares.where(F.col("share_estimate") >= min_share)
 
 

@@ -14,14 +14,14 @@ its snapshots one by one, at a fraction of the write cost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderstar.plans.lines import counted_lines
 from orderstar.plans.warehouse import Warehouse, apply_snapshots
 from orderstar.sources.landing import path_exists
 
-LOG_SCHEMA = "snapshot string, lines bigint, position bigint, version bigint"
+LOG_SCHEMA = "snapshot string, lines bigint, version bigint"
 
 
 def _log_path(wh: Warehouse) -> str:
@@ -43,7 +43,10 @@ def applied_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The applied snapshots: name, rows landed, 1-based position in name order."""
     if not path_exists(spark, _log_path(wh)):
         return spark.createDataFrame([], "snapshot string, lines bigint, position bigint")
-    return spark.read.schema(LOG_SCHEMA).parquet(_log_path(wh)).select("snapshot", "lines", "position")
+    # Numbered when read: a landing with an older name may complete after newer
+    # ones. One row per landing, so a single ordered window is fine.
+    position = F.row_number().over(Window.orderBy("snapshot")).cast("bigint")
+    return spark.read.schema(LOG_SCHEMA).parquet(_log_path(wh)).select("snapshot", "lines", position.alias("position"))
 
 
 def current_table(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
@@ -72,7 +75,6 @@ def resume_snapshot_backfill(
     sizes = {r["snapshot"]: r["n"] for r in counted.groupBy("snapshot").agg(F.count(F.lit(1)).alias("n")).collect()}
     log = _read_log(spark, wh)
     done = {r["snapshot"] for r in log}
-    position = max((r["position"] for r in log), default=0)
     version = max((r["version"] for r in log), default=0)
     remaining = sorted(name for name in sizes if name not in done)
     current = current_table(spark, wh)
@@ -84,10 +86,7 @@ def resume_snapshot_backfill(
         batch = counted.where(F.col("snapshot").isin(chunk))
         version += 1
         apply_snapshots(current, batch).write.mode("overwrite").parquet(_version_path(wh, version))
-        entries = []
-        for name in chunk:
-            position += 1
-            entries.append((name, sizes[name], position, version))
+        entries = [(name, sizes[name], version) for name in chunk]
         spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(wh))
         current = spark.read.parquet(_version_path(wh, version))
         steps += 1

@@ -16,6 +16,7 @@ from orderstar.functions.measures import late_lines, late_rate, on_time_rate, ra
 from orderstar.operators.ranking import global_row_number
 from orderstar.plans.star import fact_order_items
 from orderstar.schema import MARKETS
+from orderstar.session import checkpointed
 
 
 def _fact(staged: DataFrame, *extra: str) -> DataFrame:
@@ -331,18 +332,18 @@ def open_backlog_by_day(staged: DataFrame) -> DataFrame:
     sum over the calendar gives the backlog. Lines are reduced to one row per
     day before the running sum, so the window spans days, not lines.
     """
-    dated = staged.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()).select(
-        F.to_date("order_date").alias("ordered"),
-        F.to_date("shipping_date").alias("shipped"),
-        (F.col("late_delivery_risk") == 1).cast("int").alias("late"),
+    spans = staged.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()).groupBy(
+        F.to_date("order_date").alias("ordered"), F.to_date("shipping_date").alias("shipped")
     )
+    # One row per pair of days, kept because both the events and the calendar need them.
+    dated = checkpointed(spans.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("late_delivery_risk") == 1).alias("late")))
     # A line shipped on or before its order day is never open at a day's end.
     opens = dated.where(F.col("shipped") > F.col("ordered"))
     events = opens.select(
         F.explode(
             F.array(
-                F.struct(F.col("ordered").alias("day"), F.lit(1).alias("n"), F.col("late").alias("late_n")),
-                F.struct(F.col("shipped").alias("day"), F.lit(-1).alias("n"), (-F.col("late")).alias("late_n")),
+                F.struct(F.col("ordered").alias("day"), F.col("n"), F.col("late").alias("late_n")),
+                F.struct(F.col("shipped").alias("day"), (-F.col("n")).alias("n"), (-F.col("late")).alias("late_n")),
             )
         ).alias("e")
     ).select("e.*")

@@ -102,7 +102,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     """Of the customers whose first order fell in a month, how many ordered in
     each later month (0 = the cohort month itself)."""
     dated = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    active = dated.select("customer_id", month_start(F.col("order_date")).alias("month")).distinct()
+    active = checkpointed(dated.select("customer_id", month_start(F.col("order_date")).alias("month")).distinct())
     cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     since = (_month_index("month") - _month_index("cohort")).cast("bigint")

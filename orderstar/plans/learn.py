@@ -253,9 +253,9 @@ def frequent_product_sets(staged: DataFrame, min_share: float = 0.005, min_order
         .agg(F.collect_set("product_id").alias("items"))
     )
     orders = baskets.count()
-    if orders == 0:
-        return staged.sparkSession.createDataFrame([], "items array<bigint>, orders bigint")
     support = max(min_orders, math.ceil(min_share * orders))
+    if orders < support:
+        return staged.sparkSession.createDataFrame([], "items array<bigint>, orders bigint")
     # FP-Growth keeps sets with count >= ceil(minSupport * orders); half an
     # order below the threshold makes that exactly ``support``.
     growth = FPGrowth(itemsCol="items", minSupport=(support - 0.5) / orders, minConfidence=1.0)
@@ -308,7 +308,9 @@ def route_delay_drivers(staged: DataFrame) -> DataFrame:
     a line's attribution to an attribute is the attribute's coefficients times
     its deviation from the average line (exact Shapley values for a linear
     model with independent inputs). Per route and attribute the output gives
-    the mean attribution in days and the route's lines.
+    the mean attribution in days, its mean size whatever its sign, and the
+    route's lines. The size ranks the drivers: one that speeds up half of a
+    route's lines and slows down the rest is strong, though its mean is zero.
     """
     fact = fact_order_items(staged, ["order_region", "order_country", "shipping_mode", "order_date", "customer_segment", "department_name", "product_price"])
     lines = _fill_numbers(_order_time_features(fact.where(F.col("shipping_delay_days").isNotNull())), DRIVER_NUMBERS)
@@ -337,7 +339,9 @@ def route_delay_drivers(staged: DataFrame) -> DataFrame:
     route = ["order_region", "order_country", "shipping_mode"]
     exploded = encoded.select(*route, F.explode(F.array(*contributions)).alias("c"))
     per_route = exploded.groupBy(*route, "c.driver").agg(
-        F.avg("c.attribution").alias("mean_attribution_days"), F.count(F.lit(1)).alias("lines")
+        F.avg("c.attribution").alias("mean_attribution_days"),
+        F.avg(F.abs("c.attribution")).alias("mean_absolute_days"),
+        F.count(F.lit(1)).alias("lines"),
     )
-    ranking = Window.partitionBy(*route).orderBy(F.abs("mean_attribution_days").desc(), "driver")
+    ranking = Window.partitionBy(*route).orderBy(F.col("mean_absolute_days").desc(), "driver")
     return per_route.withColumn("driver_rank", F.row_number().over(ranking).cast("bigint"))

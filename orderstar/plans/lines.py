@@ -90,8 +90,3 @@ def stage_order_lines(valid: DataFrame) -> DataFrame:
     Nothing is trimmed, filtered or deduplicated: one staged row per valid row.
     """
     return valid.selectExpr(*staging_select_sql())
-
-
-def staged_from_landed(order_lines: DataFrame, landings: DataFrame) -> DataFrame:
-    """Landed tables straight to staged lines."""
-    return stage_order_lines(valid_lines(current_lines(order_lines, landings)))

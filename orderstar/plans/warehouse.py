@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,15 +179,11 @@ def partitioned_fact_export(wh: Warehouse, fact: DataFrame, table: str = "fact_o
     order_date_key; NULL dates form their own partition), replacing earlier
     contents, and report the rows of each partition.
 
-    Rows are sorted by month within each task before writing, so each task
-    opens one file per month it holds; monthly questions then read only their
-    month's folder.
+    Rows are rebalanced by month first: a month's rows meet in a few tasks, and
+    a large month is split by size, so a month has few files however many
+    tasks ran before. Monthly questions read only their month's folder.
     """
     by_month = fact.withColumn("order_month", month_start(F.col("order_date_key")))
-    wh.publish(by_month.sortWithinPartitions("order_month"), "marts", table, partition_by=["order_month"])
+    wh.publish(by_month.hint("rebalance", "order_month"), "marts", table, partition_by=["order_month"])
     written = wh.table(fact.sparkSession, "marts", table)
     return written.groupBy("order_month").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -71,7 +71,6 @@ SOURCE_COLUMNS: list[tuple[str, str, str]] = [
 SOURCE_HEADERS: list[str] = [header for header, _, _ in SOURCE_COLUMNS]
 EXTRACT_COLUMNS: list[str] = [name for _, name, _ in SOURCE_COLUMNS]
 LANDED_COLUMNS: list[str] = EXTRACT_COLUMNS + ["snapshot", "landed_at"]
-LINE_CONTENT_COLUMNS: list[str] = EXTRACT_COLUMNS
 
 _SPARK_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType()}
 

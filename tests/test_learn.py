@@ -125,6 +125,11 @@ def test_frequent_sets_are_exact(spark, data_root, name):
     assert got == expected
 
 
+def test_a_single_order_has_no_frequent_sets(staged):
+    one = staged.where(staged.order_id == staged.where("order_id IS NOT NULL").first().order_id)
+    assert learn.frequent_product_sets(one).count() == 0
+
+
 def _great_circle(lat1, lon1, lat2, lon2):
     p1, p2 = np.radians(lat1), np.radians(lat2)
     dl = np.radians(lon2 - lon1)

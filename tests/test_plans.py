@@ -8,6 +8,7 @@ import pytest
 
 from orderstar import jobs
 from orderstar.plans import warehouse
+from orderstar.session import fresh_dir
 from orderstar.sources import tables
 
 
@@ -60,3 +61,17 @@ def test_newest_snapshot_filter_reaches_the_scan(spark, folder):
     newest = warehouse.newest_complete_snapshot(order_lines, landings)
     plan = _plan(order_lines.where(order_lines.snapshot == newest))
     assert "PushedFilters: [IsNotNull(snapshot), EqualTo(snapshot," in plan
+
+
+@pytest.mark.parametrize("name", ["late_rate_by_mode", "dim_customer", "heavy_hitter_customers", "category_late_rate", "cohort_retention", "open_backlog_by_day"])
+def test_landings_are_merged_once_at_most(spark, folder, name):
+    plan = _plan(getattr(jobs, name)(spark, folder))
+    assert plan.count(f"{folder}/order_lines.parquet") <= 1
+
+
+def test_reports_read_published_lines_instead_of_landings(spark, folder):
+    target = fresh_dir(spark, "published")
+    jobs.publish_staged_lines(spark, folder, target)
+    report = jobs.late_rate_by_mode(spark, target)
+    assert "staged_lines.parquet" in _plan(report) and "order_lines.parquet" not in _plan(report)
+    assert sorted(map(str, report.collect())) == sorted(map(str, jobs.late_rate_by_mode(spark, folder).collect()))

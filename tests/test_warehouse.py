@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderstar import jobs
-from orderstar.plans import backfill, lines, quality, star, warehouse
+from orderstar.__main__ import main
+from orderstar.plans import backfill, lines, quality, refresh, star, warehouse
 from orderstar.session import fresh_dir, fresh_name
 from orderstar.sources import tables
 
@@ -106,3 +107,34 @@ def test_partitioned_export_reads_back_exactly(spark, folder):
     assert _rows(written.select(*fact.columns)) == _rows(fact)
     again = warehouse.partitioned_fact_export(wh, fact)
     assert _rows(again) == _rows(per_month)
+
+
+def test_positions_follow_name_order_when_an_older_landing_completes_late(spark, folder):
+    order_lines, landings = tables.order_lines(spark, folder), tables.landings(spark, folder)
+    oldest = order_lines.join(landings.where("complete"), "snapshot", "left_semi").agg(F.min("snapshot")).first()[0]
+    wh = _wh(spark, "late")
+    backfill.resume_snapshot_backfill(wh, order_lines, landings.where(F.col("snapshot") != oldest), snapshots_per_step=2000)
+    log = backfill.resume_snapshot_backfill(wh, order_lines, landings, snapshots_per_step=2000).collect()
+    assert [r.snapshot for r in sorted(log, key=lambda r: r.position)] == sorted(r.snapshot for r in log)
+    assert _rows(backfill.current_table(spark, wh)) == _rows(lines.current_lines(order_lines, landings))
+
+
+def test_refresh_reports_every_table_and_fails_after_the_report(spark, folder):
+    extract, rules = tables.extract_text(spark, folder), tables.check_rules(spark, folder)
+    wh, root = _wh(spark, "refresh"), fresh_dir(spark, "refresh-landing")
+    result = refresh.warehouse_refresh(extract, rules, root, wh, fail_on_check=False)
+    written = warehouse.read_star(wh, spark)
+    assert {r.table_name: r.row_count for r in result.summary.collect()} == {name: table.count() for name, table in written.items()}
+    # A made-up rule that the data breaks: each pair of mode and status ships one line.
+    broken = rules.unionByName(spark.createDataFrame([(999, "fact_order_items", "shipping_id", "unique", None, None)], rules.schema))
+    later = _wh(spark, "refresh")
+    with pytest.raises(quality.QualityCheckFailed):
+        refresh.warehouse_refresh(extract, broken, fresh_dir(spark, "refresh-landing"), later)
+    report = {r.rule_id: r.passed for r in later.table(spark, "marts", "quality_report").collect()}
+    assert report[999] is False and len(report) == rules.count() + 1
+
+
+@pytest.mark.parametrize("passed, status", [(True, 0), (False, 1)])
+def test_quality_report_command_fails_on_a_failed_rule(spark, folder, monkeypatch, passed, status):
+    monkeypatch.setattr(jobs, "quality_report", lambda session, path: session.createDataFrame([(1, passed)], "rule_id int, passed boolean"))
+    assert main(["run", "quality_report", folder]) == status
