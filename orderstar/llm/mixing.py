@@ -35,6 +35,8 @@ ORDERS = (2, 4, 6)
 #: Places in a predictor's table are 2 to this power.
 TABLE_BITS = 22
 SHARDS = 16
+#: Bits of a packed byte or end mark.
+FIELD = 9
 END = 256
 #: Frequent bytes of European languages in about their order; they get short codes.
 FREQUENT = b" enthairosd\xc3ulcm.gpbf,wyv\xa9kzT\nEAxqOISH\xa8\xb3\xbcjNRDL10%&*!$|#\xa42"
@@ -79,6 +81,7 @@ class Choices(NamedTuple):
     bit: np.ndarray
     places: list[np.ndarray]  # by predictor, the place of each choice in its table
     starts: np.ndarray  # the choices of text i are starts[i]:starts[i + 1]
+    count: np.ndarray  # by byte, the number of its choices
 
 
 def all_bytes(texts: pa.Array) -> np.ndarray:
@@ -89,14 +92,27 @@ def all_bytes(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[1]]
 
 
-def choices(texts: pa.Array, code: Code) -> Choices:
+def histories(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte and end mark of all texts, itself and the bytes before it in its
+    text, packed into one number; and where each text starts among them."""
     lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     stops = np.cumsum(lengths + 1)
-    symbols = np.full(stops[-1] if len(stops) else 0, END)
+    symbols = np.full(stops[-1] if len(stops) else 0, END, np.uint64)
     inner = np.ones(len(symbols), bool)
     inner[stops - 1] = False
     symbols[inner] = all_bytes(texts)
     position = np.arange(len(symbols)) - np.repeat(stops - lengths - 1, lengths + 1)
+    packed, next_ones = symbols.copy(), symbols + np.uint64(1)
+    for back in range(1, max(ORDERS) + 1):
+        earlier = next_ones[:-back] << np.uint64(FIELD * back)
+        packed[back:] |= np.where(position[back:] >= back, earlier, np.uint64(0))
+    return packed, np.concatenate(([0], stops))
+
+
+def choices(packed: np.ndarray, starts: np.ndarray, code: Code) -> Choices:
+    """The choices that spell each of the packed bytes after what came before it."""
+    field = lambda back: ((packed >> np.uint64(FIELD * back)) & np.uint64(2**FIELD - 1)).astype(np.uint32)
+    symbols = field(0)
     count = code.length[symbols]
     ends = np.cumsum(count, dtype=np.int32)
     node_at = np.repeat(code.start[symbols] - ends + count, count)
@@ -104,10 +120,7 @@ def choices(texts: pa.Array, code: Code) -> Choices:
     node = code.node[node_at]
     places, context = [], np.zeros(len(symbols), np.uint32)
     for back in range(1, max(ORDERS) + 1):
-        earlier = np.zeros(len(symbols), np.uint32)
-        earlier[back:] = symbols[:-back] + 1
-        earlier[position < back] = 0
-        context = (context + earlier) * MULTIPLIER
+        context = (context + field(back)) * MULTIPLIER
         context ^= context >> np.uint32(15)
         if back in ORDERS:
             place = np.repeat(context, count)
@@ -115,7 +128,7 @@ def choices(texts: pa.Array, code: Code) -> Choices:
             place *= MULTIPLIER
             place >>= np.uint32(32 - TABLE_BITS)
             places.append(place)
-    return Choices(code.bit[node_at], places, np.concatenate(([0], ends[stops - 1])))
+    return Choices(code.bit[node_at], places, np.concatenate(([0], ends))[starts], count)
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -133,12 +146,15 @@ def learn(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
-        for batch in pieces(batches, size=SLICE_BYTES):
-            found = choices(text_of(batch), code)
+        for batch in pieces(batches):
+            # Bytes repeat with what came before them, so each case is spelled once.
+            packed, times = np.unique(histories(text_of(batch))[0], return_counts=True)
+            found = choices(packed, np.array([0]), code)
+            times = np.repeat(times.astype(np.uint32), found.count)
             for i, place in enumerate(found.places):
                 place <<= np.uint32(1)
                 place |= found.bit.view(np.uint8)
-                np.add.at(counts[i], place.view(np.int32), np.uint32(1))
+                np.add.at(counts[i], place.view(np.int32), times)
         for i, table in enumerate(counts.reshape(len(ORDERS), SHARDS, size)):
             for shard, part in enumerate(table):
                 at = np.flatnonzero(part)
@@ -167,27 +183,27 @@ def learn(texts: DataFrame) -> np.ndarray:
 
 def log_probability(texts: pa.Array, code: Code, tables: np.ndarray) -> np.ndarray:
     """log10 of the probability of each text with its end."""
-    found = choices(texts, code)
-    odds = [table[place.view(np.int32)].view(np.uint8) for table, place in zip(tables, found.places)]
-    gate = np.zeros(len(found.bit), np.int16)
-    for column in odds[1:]:
-        gate += column != UNSEEN % 256
-    gate *= 256
+    found = choices(*histories(texts), code)
+    odds = np.empty((len(found.bit), 4), np.uint8)  # of each predictor, then the gate and the answer
+    for i, (table, place) in enumerate(zip(tables, found.places)):
+        odds[:, i] = table.view(np.uint8).take(place.view(np.int32))
+    odds[:, 3] = found.bit
+    for i in range(1, len(ORDERS)):
+        odds[:, 3] += np.uint8(2) * (odds[:, i] != UNSEEN % 256)
     stretches = -(-np.diff(found.starts) // STRETCH)
     owner = np.repeat(np.arange(len(stretches)), stretches)
     start = STRETCH * (np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
     filled = np.arange(STRETCH) < (np.diff(found.starts)[owner] - start)[:, None]
 
-    def by_step(values: np.ndarray) -> np.ndarray:
-        """Row by row the next choice of every stretch; zero after its end."""
-        padded = np.zeros(filled.shape, values.dtype)
-        padded[filled] = values
-        return np.ascontiguousarray(padded.T)
-
+    padded = np.zeros(filled.shape, np.uint32)
+    padded[filled] = odds.view(np.uint32)[:, 0]
+    # Row by row the next choice of every stretch.
+    steps = np.ascontiguousarray(padded.T).view(np.uint8).reshape(STRETCH, -1, 4)
+    gate = (steps[:, :, 3] >> 1).astype(np.int16) << 8
     inputs = np.empty((STRETCH, len(ORDERS), len(owner)), np.float32)
-    for i, column in enumerate(odds):
-        inputs[:, i] = GATED[:, i].ravel().take(by_step(gate + column))
-    answers = by_step(2 * found.bit - 1).astype(np.float32)
+    for i in range(len(ORDERS)):
+        inputs[:, i] = GATED[:, i].ravel().take(gate + steps[:, :, i])
+    answers = (steps[:, :, 3] & 1).astype(np.float32) * 2 - 1
     refined = np.ones(inputs.shape[1:], np.float32)
     change, error, mixed = np.empty_like(refined), np.empty(len(owner), np.float32), np.empty(answers.shape, np.float32)
     for x, answer, z in zip(inputs, answers, mixed):
