@@ -120,13 +120,14 @@ def without_earlier_passages(docs: DataFrame, window: int = 13, id_column: str =
             prefix, path, where, owner = best[suffix], paths[suffix], (suffix + end[suffix]), owner[suffix]
             document, version = (batch.column(i).to_numpy()[owner] for i in range(2))
             gone = repeated(path, document)
-            first = cut(suffix, where, gone, owner)
+            first = cut(suffix, np.where(gone, -1, where), owner)
             runs = np.empty(len(first), RUNS)
             runs["prefix"], runs["document"], runs["version"] = prefix[first], document[first], version[first]
             runs["start"] = suffix[first] - words.starts[owner[first]]
             runs["count"] = np.diff(np.append(first, len(suffix)))
-            # Runs already known to repeat only pass through, without paths.
-            known, part = gone[first], (prefix[first] >> np.uint64(20)) % parts
+            # Runs already known to repeat only pass through, whole and without paths, by document.
+            known = gone[first]
+            part = (np.where(known, document[first].view(np.uint64) * MIX, prefix[first]) >> np.uint64(20)) % parts
             order = np.lexsort((known, part))
             bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
             path = (path >> np.uint64(32)).astype("<u4")
@@ -156,12 +157,10 @@ def without_earlier_passages(docs: DataFrame, window: int = 13, id_column: str =
             found[name] = runs[name][of[first]]
         found["start"], found["count"] = start[first], np.diff(np.append(first, len(start)))
         found = np.concatenate((found, known))
-        found = found[np.lexsort((found["start"], found["version"], found["document"]))]
-        same = np.concatenate((np.ones(min(len(found), 1), bool), (np.diff(found["document"]) != 0) | (np.diff(found["version"]) != 0)))
-        begins = np.append(np.flatnonzero(same), len(found))
-        spans = np.column_stack((found["start"], found["count"])).astype("<u4")
-        rows = found[begins[:-1]]
-        return pa.table({"document": rows["document"], "version": rows["version"], "spans": pa.array([spans[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary())})
+        # A row for each run, so that their number depends on the texts and not on the number of parts.
+        spans = np.column_stack((found["start"], found["count"])).astype("<u4").tobytes()
+        packed = pa.Array.from_buffers(pa.binary(8), len(found), [None, pa.py_buffer(spans)])
+        return pa.table({"document": found["document"], "version": found["version"], "spans": packed.cast(pa.binary())})
 
     planted = texts.mapInArrow(plant, "part long, runs binary, paths binary, known binary")
     found = planted.groupBy("part").applyInArrow(resolve, "document long, version long, spans binary")
@@ -174,8 +173,8 @@ def without_earlier_passages(docs: DataFrame, window: int = 13, id_column: str =
             words = split_words(text_of(batch))
             change = np.zeros(len(words.words) + 1, np.int64)
             for i, spans in enumerate(batch.column(1).to_pylist()):
-                for data in spans or ():
-                    span = np.frombuffer(data, "<u4").reshape(-1, 2).astype(np.int64)
+                if spans:
+                    span = np.frombuffer(b"".join(spans), "<u4").reshape(-1, 2).astype(np.int64)
                     np.add.at(change, words.starts[i] + span[:, 0], 1)
                     np.add.at(change, words.starts[i] + span[:, 0] + span[:, 1] + window - 1, -1)
             kept = np.cumsum(change[:-1]) == 0
