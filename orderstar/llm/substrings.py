@@ -32,7 +32,7 @@ from orderstar.llm.words import Words, owners, per_text, pieces, split_words, te
 #: Words of the run that ends a prefix.
 RUN = 7
 #: Bytes of text whose suffixes make up one part of the tree, and of a slice that a task resolves by itself.
-PART_BYTES, SLICE_BYTES = 16 << 20, 8 << 20
+PART_BYTES, SLICE_BYTES = 16 << 20, 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: A part's rows: suffixes in runs that start at neighbouring words and share a prefix.
 RUNS = np.dtype([("prefix", "<u8"), ("document", "<i8"), ("version", "<i8"), ("start", "<u4"), ("count", "<u4")])

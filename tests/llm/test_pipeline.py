@@ -1,5 +1,4 @@
 import corpus_pipeline
-from orderstar.llm.bpe import load
 from tests.llm.texts import frame, prose
 
 
@@ -12,4 +11,4 @@ def test_each_stage_takes_effect(spark, tmp_path):
     rows = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(rows) == {0, 3, 4, 5}
     assert [("made" in rows[i].decoded) for i in (3, 4, 5)] == [False, False, True]
-    assert callable(load) and all(len(r.tokens) > 100 for r in rows.values())
+    assert all(len(r.tokens) > 100 for r in rows.values())
