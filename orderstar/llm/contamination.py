@@ -2,7 +2,9 @@
 
 Both sides are turned into templates: numbers, capitalised words and units become
 typed placeholders. Every window of a document's template is looked up among the
-windows of the benchmark. Hits on one diagonal (position in the document less
+windows of the benchmark. In a copy in capitals every word would pass for a name, so
+all texts are also compared in lower case, without placeholders for names; either
+kind of window counts. Hits on one diagonal (position in the document less
 position in the item) are one copy of the item; its placeholders must be filled
 consistently, one value for each value of the item. A document holds an item if
 consistent copies cover enough of its windows.
@@ -37,14 +39,17 @@ def placeholder(word: Column) -> Column:
 
 
 def windows(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` once for each window, with its position ``at``, hash ``gram``, and ``filled``: the words in place of its placeholders, else null."""
-    worded = rows.withColumn("words", words_of(F.col(text))).drop(text).withColumn("template", F.transform("words", placeholder))
-    return exploded_grams(worded, "template", WINDOW)
+    """``rows`` once for each window and kind, ``cased`` or in lower case, with its
+    position ``at`` and its hash ``gram``, which differs between the kinds."""
+    worded = rows.withColumn("words", words_of(F.col(text))).drop(text).withColumn("cased", F.explode(F.array(F.lit(True), F.lit(False))))
+    spelled = worded.withColumn("words", F.when(F.col("cased"), F.col("words")).otherwise(F.transform("words", F.lower)))
+    grams = exploded_grams(spelled.withColumn("template", F.transform("words", placeholder)), "template", WINDOW)
+    return grams.withColumn("gram", F.col("gram").bitwiseXOR(F.col("cased").cast("long")))
 
 
 def filling() -> Column:
-    """The words of the window in place of placeholders, by position."""
-    return F.array(*(F.when(F.get("template", F.col("at") + i).startswith("#"), F.get("words", F.col("at") + i)) for i in range(WINDOW)))
+    """The words of the window in place of placeholders, by position and in lower case."""
+    return F.array(*(F.when(F.get("template", F.col("at") + i).startswith("#"), F.lower(F.get("words", F.col("at") + i))) for i in range(WINDOW)))
 
 
 def leaks(
@@ -60,7 +65,7 @@ def leaks(
 ) -> DataFrame:
     """A row for each document and benchmark item it holds: ``document``,
     ``version``, ``item``, the ``share`` of the item's windows, and whether all
-    placeholders are ``verbatim``.
+    placeholders are ``verbatim``, capitals aside.
 
     An item counts from ``min_share`` of its windows on, or from ``min_windows`` of
     them in one copy. ``document`` is the id (a null one counts as the smallest

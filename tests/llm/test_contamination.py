@@ -17,6 +17,13 @@ def test_copies_and_changed_parameters_are_found(spark):
     assert mixed_up != QUESTION and contamination.leaks(frame(spark, [mixed_up]), benchmark, min_consistent=1.0).count() == 0
 
 
+def test_copies_in_capitals_are_found(spark):
+    benchmark = spark.createDataFrame([(7, QUESTION), (8, OTHER)], "item_id long, text string")
+    texts = [prose(1) + "\n" + QUESTION.upper(), OTHER.upper(), OTHER.title(), OTHER.upper().replace("80", "95"), prose(2).upper()]
+    assert sorted((r.document, r.item) for r in contamination.leaks(frame(spark, texts), benchmark).collect()) == [(0, 7), (1, 8), (2, 8), (3, 8)]
+    assert [r.doc_id for r in contamination.without_leaks(frame(spark, texts), benchmark).collect()] == [4]
+
+
 def test_clean_documents_stay_as_they_are(spark):
     docs = spark.createDataFrame([(1, QUESTION, 1), (None, QUESTION, 2), (None, prose(4), 3), (4, None, 4), (4, None, 4)], "doc_id long, text string, item int").selectExpr("*", "1 AS words")
     benchmark = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
