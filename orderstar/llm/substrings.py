@@ -5,14 +5,13 @@ words meet in a deep node of the suffix tree of all texts. That tree is built in
 parts: a suffix belongs to the part of its prefix, where the prefix ends with the
 lowest-hashed 7-word run among the suffix's first 13 words. It thus takes 7 to 13
 words, and suffixes that start next to each other mostly share that run, so they
-travel together with 4 bytes each. There are as many parts as it takes for one to
-fit in memory.
-
-Within a part, suffixes are sorted by prefix and path; equal ones are a node, and
-the smallest document in a node keeps its words. Before anything is shuffled each
-task resolves the nodes among its own texts and sends on only the smallest
-document's suffixes, so a passage in a third of all documents is sent once a
-slice. Maximal repeats are runs of such nodes.
+travel together with 8 bytes each: their path, a hash of all 13 words. There are as
+many parts as it takes for one to fit in memory.
+
+Within a part, suffixes are sorted by path; equal ones are a node, and the smallest
+document in a node keeps its words. Before anything is shuffled each task resolves
+the nodes among its own texts and sends on only the smallest document's suffixes,
+so a passage in a third of all documents is sent once a slice. Maximal repeats are runs of such nodes.
 """
 
 from __future__ import annotations
@@ -35,7 +34,7 @@ RUN = 7
 PART_BYTES, SLICE_BYTES = 16 << 20, 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: A part's rows: suffixes in runs that start at neighbouring words and share a prefix.
-RUNS = np.dtype([("prefix", "<u8"), ("document", "<i8"), ("version", "<i8"), ("start", "<u4"), ("count", "<u4")])
+RUNS = np.dtype([("document", "<i8"), ("version", "<i8"), ("start", "<u4"), ("count", "<u4")])
 
 
 def word_hashes(text: Words) -> np.ndarray:
@@ -122,7 +121,7 @@ def without_earlier_passages(docs: DataFrame, window: int = 13, id_column: str =
             gone = repeated(path, document)
             first = cut(suffix, np.where(gone, -1, where), owner)
             runs = np.empty(len(first), RUNS)
-            runs["prefix"], runs["document"], runs["version"] = prefix[first], document[first], version[first]
+            runs["document"], runs["version"] = document[first], version[first]
             runs["start"] = suffix[first] - words.starts[owner[first]]
             runs["count"] = np.diff(np.append(first, len(suffix)))
             # Runs already known to repeat only pass through, whole and without paths, by document.
@@ -130,7 +129,6 @@ def without_earlier_passages(docs: DataFrame, window: int = 13, id_column: str =
             part = (np.where(known, document[first].view(np.uint64) * MIX, prefix[first]) >> np.uint64(20)) % parts
             order = np.lexsort((known, part))
             bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
-            path = (path >> np.uint64(32)).astype("<u4")
             rows: list[tuple] = []
             for begin, stop in zip(bounds, bounds[1:]):
                 chosen = order[begin:stop]
@@ -145,10 +143,10 @@ def without_earlier_passages(docs: DataFrame, window: int = 13, id_column: str =
     def resolve(part: pa.Table) -> pa.Table:
         join = lambda name, read: np.concatenate([read(x.as_py()) for x in part[name]])
         runs, known = join("runs", runs_of), join("known", runs_of)
-        path = join("paths", lambda data: np.frombuffer(data, "<u4"))
+        path = join("paths", lambda data: np.frombuffer(data, "<u8"))
         lengths = runs["count"].astype(np.int64)
         of = np.repeat(np.arange(len(runs)), lengths)
-        gone = repeated(runs["prefix"][of] * MIX + path, runs["document"][of])
+        gone = repeated(path, runs["document"][of])
         start = runs["start"][of] + np.arange(len(of)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         start, of = start[gone], of[gone]
         first = cut(start, of)

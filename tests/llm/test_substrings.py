@@ -26,6 +26,14 @@ def test_removes_what_a_plain_search_removes(spark, monkeypatch):
         assert [(r.text, r.n_words, r.n_removed) for r in rows] == expected
 
 
+def test_windows_that_differ_in_half_their_hash_stay(spark, monkeypatch):
+    hashes, run = substrings.run_hashes, substrings.RUN
+    monkeypatch.setattr(substrings, "run_hashes", lambda words, length: hashes(words, length) % 2**32 if length > run else 0 * hashes(words, length))
+    texts = [prose(i, 60) for i in range(10)]
+    rows = substrings.without_earlier_passages(frame(spark, [*texts, texts[0]]).repartition(3)).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {**dict.fromkeys(range(10), 0), 10: 60}
+
+
 def test_repeated_ids_and_empty_table(spark):
     text = prose(1, 20, 99)
     docs = spark.createDataFrame([(None, text, 1), (None, text, 1), (2, text, 2), (2, text + " more", 3)], "doc_id long, text string, version int")
