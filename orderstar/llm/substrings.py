@@ -6,7 +6,9 @@ parts: a suffix belongs to the part of its prefix, where the prefix ends with th
 lowest-hashed 7-word run among the suffix's first 13 words. It thus takes 7 to 13
 words, and suffixes that start next to each other mostly share that run, so they
 travel together with 8 bytes each: their path, a hash of all 13 words. There are as
-many parts as it takes for one to fit in memory.
+many parts as it takes for one to fit in memory. Suffixes are counted first, and a
+part that a frequent prefix would crowd is divided further by bits of the path, so
+that equal windows still meet.
 
 Within a part, suffixes are sorted by path; equal ones are a node, and the smallest
 document in a node keeps its words. Before anything is shuffled each task resolves
@@ -103,7 +105,9 @@ def without_earlier_passages(docs: DataFrame, window: int = 13, id_column: str =
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = np.uint64(size // PART_BYTES + 1)
 
-    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each slice its suffixes: word they start at, path, part, where the prefix
+        ends, text, document, version, whether known to repeat; and where texts start."""
         for batch in pieces(batches, size=SLICE_BYTES):
             words = split_words(text_of(batch))
             hashes, owner = word_hashes(words), owners(words.starts)
@@ -116,29 +120,51 @@ def without_earlier_passages(docs: DataFrame, window: int = 13, id_column: str =
                 lower = other < best
                 best, end = np.where(lower, other, best), np.where(lower, np.int8(i), end)
             suffix = np.flatnonzero(owner[: len(paths)] == owner[window - 1 :])
-            prefix, path, where, owner = best[suffix], paths[suffix], (suffix + end[suffix]), owner[suffix]
+            path, owner = paths[suffix], owner[suffix]
             document, version = (batch.column(i).to_numpy()[owner] for i in range(2))
-            gone = repeated(path, document)
-            first = cut(suffix, np.where(gone, -1, where), owner)
+            part = ((best[suffix] >> np.uint64(20)) % parts).astype(np.int64)
+            yield suffix, path, part, suffix + end[suffix], owner, document, version, repeated(path, document), words.starts
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The suffixes in parts that hold over twice their share of a task's; so what
+        stays unreported of any part is at most twice its share of all."""
+        counts = np.zeros(int(parts), np.int64)
+        for _, _, part, *_, gone, _ in suffixes(batches):
+            counts += np.bincount(part[~gone], minlength=len(counts))
+        heavy = np.flatnonzero(counts * len(counts) > 2 * counts.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(heavy, -1)), pa.array(np.append(counts[heavy], counts.sum()))], names=["part", "n"])
+
+    weights = {row.part: row.n for row in texts.mapInArrow(weigh, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).collect()}
+    share = max(weights.pop(-1, 0) / int(parts), 1)
+    shares = np.ones(int(parts), np.uint64)
+    for number, n in weights.items():
+        if n > 2 * share:
+            shares[number] = int(n / share) + 1
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for suffix, path, part, where, owner, document, version, gone, starts in suffixes(batches):
+            piece = np.where(gone, np.uint64(0), (path >> np.uint64(16)) % shares[part])
+            first = cut(suffix, np.where(gone, -1, where), owner, piece)
             runs = np.empty(len(first), RUNS)
             runs["document"], runs["version"] = document[first], version[first]
-            runs["start"] = suffix[first] - words.starts[owner[first]]
+            runs["start"] = suffix[first] - starts[owner[first]]
             runs["count"] = np.diff(np.append(first, len(suffix)))
             # Runs already known to repeat only pass through, whole and without paths, by document.
             known = gone[first]
-            part = (np.where(known, document[first].view(np.uint64) * MIX, prefix[first]) >> np.uint64(20)) % parts
-            order = np.lexsort((known, part))
-            bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+            by_document = ((document[first].view(np.uint64) * MIX >> np.uint64(20)) % parts).astype(np.int64)
+            part, piece = np.where(known, by_document, part[first]), piece[first].astype(np.int64)
+            order = np.lexsort((known, piece, part))
+            bounds = np.append(cut(np.arange(len(order)), part[order], piece[order]), len(order))
             rows: list[tuple] = []
             for begin, stop in zip(bounds, bounds[1:]):
                 chosen = order[begin:stop]
                 sent = chosen[~known[chosen]]
                 lengths = runs["count"][sent].astype(np.int64)
                 at = np.repeat(first[sent] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                rows.append((int(part[chosen[0]]), columns_of(runs[sent]), path[at].tobytes(), columns_of(runs[chosen[len(sent) :]])))
+                rows.append((int(part[chosen[0]]), int(piece[chosen[0]]), columns_of(runs[sent]), path[at].tobytes(), columns_of(runs[chosen[len(sent) :]])))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), sent_schema)], schema=sent_schema)
 
-    sent_schema = pa.schema([("part", pa.int64()), ("runs", pa.binary()), ("paths", pa.binary()), ("known", pa.binary())])
+    sent_schema = pa.schema([("part", pa.int64()), ("piece", pa.int64()), ("runs", pa.binary()), ("paths", pa.binary()), ("known", pa.binary())])
 
     def resolve(part: pa.Table) -> pa.Table:
         join = lambda name, read: np.concatenate([read(x.as_py()) for x in part[name]])
@@ -160,8 +186,8 @@ def without_earlier_passages(docs: DataFrame, window: int = 13, id_column: str =
         packed = pa.Array.from_buffers(pa.binary(8), len(found), [None, pa.py_buffer(spans)])
         return pa.table({"document": found["document"], "version": found["version"], "spans": packed.cast(pa.binary())})
 
-    planted = texts.mapInArrow(plant, "part long, runs binary, paths binary, known binary")
-    found = planted.groupBy("part").applyInArrow(resolve, "document long, version long, spans binary")
+    planted = texts.mapInArrow(plant, "part long, piece long, runs binary, paths binary, known binary")
+    found = planted.groupBy("part", "piece").applyInArrow(resolve, "document long, version long, spans binary")
     found = found.groupBy("document", "version").agg(F.collect_list("spans").alias("spans"))
     rows = docs.select(F.col(id_column).alias("id"), *row_key(id_column, text), F.col(text).cast("string").alias("text"))
     joined = rows.join(found, ["document", "version"], "left").select("id", "spans", "text")

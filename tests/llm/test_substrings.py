@@ -34,6 +34,22 @@ def test_windows_that_differ_in_half_their_hash_stay(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in rows} == {**dict.fromkeys(range(10), 0), 10: 60}
 
 
+def test_a_frequent_prefix_is_divided(spark, monkeypatch):
+    hashes, repeated, run = substrings.run_hashes, substrings.repeated, substrings.RUN
+
+    def small(key, document):
+        assert len(key) < 600
+        return repeated(key, document)
+
+    monkeypatch.setattr(substrings, "run_hashes", lambda words, length: hashes(words, length) if length > run else 0 * hashes(words, length))
+    monkeypatch.setattr(substrings, "repeated", small)
+    monkeypatch.setattr(substrings, "PART_BYTES", 1000)
+    monkeypatch.setattr(substrings, "SLICE_BYTES", 900)
+    texts = [prose(i % 30, 60) for i in range(40)]
+    rows = substrings.without_earlier_passages(frame(spark, texts).repartition(3)).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {i: 60 * (i >= 30) for i in range(40)}
+
+
 def test_repeated_ids_and_empty_table(spark):
     text = prose(1, 20, 99)
     docs = spark.createDataFrame([(None, text, 1), (None, text, 1), (2, text, 2), (2, text + " more", 3)], "doc_id long, text string, version int")
