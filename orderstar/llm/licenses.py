@@ -6,6 +6,8 @@ its position in the template. All words of an unchanged notice vote for one
 diagonal; a word put in or left out moves the rest to a neighbouring one, so
 neighbouring diagonals that follow each other are merged. The merged span counts
 as a notice if it holds most of the template's runs without much else between.
+Licenses of one family word their notices alike, so of notices that overlap only
+the one that holds the largest share of its template stays.
 
 All steps are built-in functions. Only hits are shuffled, keyed by document; the
 templates are a fixed table of a few hundred runs that is sent to every task.
@@ -13,7 +15,7 @@ templates are a fixed table of a few hundred runs that is sent to every task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderstar.llm.grams import exploded_grams, lower_ascii, row_key, run_at, words_between
@@ -28,6 +30,10 @@ NOTICES = [
     ("you may not use this file except in compliance with the license you may obtain a copy of the license at", "apache-2"),
     ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "bsd"),
     ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license", "agpl"),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license", "lgpl"),
+    ("this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license", "lgpl"),
+    ("this library is free software you can redistribute it and or modify it under the terms of the gnu library general public license", "lgpl"),
     ("licensed under the gnu general public license version 3", "gpl-3"),
     ("licensed under the gnu general public license version 2", "gpl-2"),
     ("licensed under the gnu affero general public license", "agpl"),
@@ -49,6 +55,14 @@ def template_grams(spark: SparkSession, phrases: list[tuple[str, str]], notices:
     return runs.select("gram", "run", "template", "label", "phrase", F.col("at").alias("template_at"), (F.size("template_words") - GRAM + 1).alias("runs"))
 
 
+def best_notices(spans: Column) -> Column:
+    """The phrases and, of notices that overlap, the first. ``spans`` has the best ones first."""
+    notices = F.filter(spans, lambda span: ~span["phrase"])
+    overlap = lambda a, b: (a["first_word"] <= b["last_word"]) & (b["first_word"] <= a["last_word"])
+    add = lambda kept, span: F.when(F.exists(kept, lambda other: overlap(other, span)), kept).otherwise(F.concat(kept, F.array(span)))
+    return F.concat(F.filter(spans, lambda span: span["phrase"]), F.aggregate(notices, F.filter(spans, lambda span: F.lit(False)), add))
+
+
 def license_spans(
     docs: DataFrame,
     min_share: float = 0.75,
@@ -86,7 +100,10 @@ def license_spans(
     )
     compact = F.col("last_word") - F.col("first_word") < 1.5 * (F.col("runs") + GRAM)
     whole = F.when(F.col("phrase"), F.col("share") == 1).otherwise((F.col("share") >= min_share) & compact)
-    return merged.where(whole).select("document", "version", "label", "phrase", "first_word", "last_word", "share")
+    span = F.struct("share", "runs", (-F.col("template")).alias("order"), "label", "phrase", "first_word", "last_word")
+    spans = merged.where(whole).groupBy("document", "version").agg(F.sort_array(F.collect_list(span), asc=False).alias("spans"))
+    found = spans.select("document", "version", F.explode(best_notices(F.col("spans"))).alias("span"))
+    return found.select("document", "version", *(f"span.{name}" for name in ("label", "phrase", "first_word", "last_word", "share")))
 
 
 def scan(docs: DataFrame, min_share: float = 0.75, id_column: str = "doc_id", text: str = "text") -> DataFrame:

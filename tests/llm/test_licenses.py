@@ -26,6 +26,14 @@ def test_changed_notices_count_and_loose_words_do_not(spark):
     assert rows == {0: ["apache-2"], 1: ["apache-2"], 2: [], 3: []}
 
 
+def test_licenses_of_one_family_keep_their_own_label(spark):
+    usual = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published"
+    named = [("program", "", "gpl"), ("program", "Lesser ", "lgpl"), ("library", "Lesser ", "lgpl"), ("library", "Library ", "lgpl"), ("program", "Affero ", "agpl")]
+    texts = [*(usual.format(what, kind) for what, kind, _ in named), "Licensed under the GNU General Public License, version 3", usual.format("program", "") + ". " + APACHE]
+    rows = {r.doc_id: [s.label for s in r.licenses] for r in licenses.scan(frame(spark, texts)).collect()}
+    assert rows == {**{i: [label] for i, (*_, label) in enumerate(named)}, 5: ["gpl-3"], 6: ["gpl", "apache-2"]}
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "cc by nc"), (None, "cc by nc"), (3, None)], "doc_id long, text string").selectExpr("*", "1 AS words", "2 AS gram")
     assert [len(r.licenses) for r in licenses.scan(docs).orderBy("doc_id").collect()] == [1, 1, 0]
