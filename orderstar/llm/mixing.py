@@ -7,8 +7,8 @@ training texts. The predictions are combined in the logistic domain. A gate, the
 number of longer contexts seen in training, picks their weights, and factors on
 these are refined after every choice. The choices multiply up to the text's probability.
 
-Each stretch of a text starts from the same weights, so a score depends on the
-text and the counts alone, and numpy takes one step of many stretches at a time.
+Each text starts from the same weights and refines them to its end, so a score
+depends on the text and the counts alone. Numpy takes one step of many texts at a time.
 
 Counts are gathered from all training texts: each task adds up a table of fixed
 size and sends the parts that it touched, and the sums go back to every task.
@@ -40,8 +40,10 @@ FIELD = 9
 END = 256
 #: Frequent bytes of European languages in about their order; they get short codes.
 FREQUENT = b" enthairosd\xc3ulcm.gpbf,wyv\xa9kzT\nEAxqOISH\xa8\xb3\xbcjNRDL10%&*!$|#\xa42"
-#: Texts are cut into stretches of so many choices, and processed about so many bytes at a time.
+#: Choices of each text that are laid out at a time, and bytes of text that are spelled at a time, about.
 STRETCH, SLICE_BYTES = 512, 1 << 18
+#: Bytes of text that are scored side by side: the more texts, the less the steps of the longest weigh.
+SCORED_BYTES = 8 << 20
 #: Weights to start from, by the number of longer contexts that training has seen, and the rate of refinement.
 WEIGHTS = np.array([[1.0, 0.0, 0.0], [0.2, 0.8, 0.0], [0.15, 0.5, 0.5]], np.float32)
 RATE, HALF = np.float32(0.03), np.float32(0.5)
@@ -181,40 +183,53 @@ def learn(texts: DataFrame) -> np.ndarray:
     return tables.reshape(len(ORDERS), -1)
 
 
-def log_probability(texts: pa.Array, code: Code, tables: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each text with its end."""
+def looked_up(texts: pa.Array, code: Code, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every choice of all texts four bytes in one number: the log odds of each
+    predictor, then the gate and the answer; and the number of choices of each text."""
     found = choices(*histories(texts), code)
-    odds = np.empty((len(found.bit), 4), np.uint8)  # of each predictor, then the gate and the answer
+    odds = np.empty((len(found.bit), 4), np.uint8)
     for i, (table, place) in enumerate(zip(tables, found.places)):
         odds[:, i] = table.view(np.uint8).take(place.view(np.int32))
     odds[:, 3] = found.bit
     for i in range(1, len(ORDERS)):
         odds[:, 3] += np.uint8(2) * (odds[:, i] != UNSEEN % 256)
-    stretches = -(-np.diff(found.starts) // STRETCH)
-    owner = np.repeat(np.arange(len(stretches)), stretches)
-    start = STRETCH * (np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
-    filled = np.arange(STRETCH) < (np.diff(found.starts)[owner] - start)[:, None]
-
-    padded = np.zeros(filled.shape, np.uint32)
-    padded[filled] = odds.view(np.uint32)[:, 0]
-    # Row by row the next choice of every stretch.
-    steps = np.ascontiguousarray(padded.T).view(np.uint8).reshape(STRETCH, -1, 4)
-    gate = (steps[:, :, 3] >> 1).astype(np.int16) << 8
-    inputs = np.empty((STRETCH, len(ORDERS), len(owner)), np.float32)
-    for i in range(len(ORDERS)):
-        inputs[:, i] = GATED[:, i].ravel().take(gate + steps[:, :, i])
-    answers = (steps[:, :, 3] & 1).astype(np.float32) * 2 - 1
-    refined = np.ones(inputs.shape[1:], np.float32)
-    change, error, mixed = np.empty_like(refined), np.empty(len(owner), np.float32), np.empty(answers.shape, np.float32)
-    for x, answer, z in zip(inputs, answers, mixed):
-        np.multiply(refined, x, out=change)
-        np.add.reduce(change, axis=0, out=z)
-        np.multiply(z, HALF, out=error)
-        np.subtract(answer, np.tanh(error, out=error), out=error)  # twice the answer less its probability
-        error *= RATE * HALF
-        refined += np.multiply(x, error, out=change)
-    mixed *= -answers
-    return per_sum((np.log1p(np.exp(mixed, out=mixed), out=mixed) / np.float32(-np.log(10))).T[filled], found.starts)
+    return odds.view(np.uint32)[:, 0], np.diff(found.starts)
+
+
+def log_probability(texts: pa.Array, code: Code, tables: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each text with its end."""
+    odds, length = map(np.concatenate, zip(*(looked_up(texts.slice(i, n), code, tables) for i, n in halves(texts))))
+    start = np.cumsum(length, dtype=np.int64) - length
+    # The longest first, so that the texts that go on are always the first ones.
+    order = np.argsort(-length, kind="stable")
+    start, length = start[order], length[order]
+    total = np.zeros(len(texts))
+    refined = np.ones((len(ORDERS), len(texts)), np.float32)
+    for done in range(0, int(length[0]), STRETCH):
+        going = np.count_nonzero(length > done)
+        at = np.arange(done, min(done + STRETCH, int(length[0])))
+        filled = at[:, None] < length[:going]
+        # Row by row the next choice of every text.
+        steps = np.zeros(filled.shape, np.uint32)
+        steps[filled] = odds[(at[:, None] + start[:going])[filled]]
+        steps = steps.view(np.uint8).reshape(*filled.shape, 4)
+        gate = (steps[:, :, 3] >> 1).astype(np.int16) << 8
+        inputs = np.empty((len(at), len(ORDERS), going), np.float32)
+        for i in range(len(ORDERS)):
+            inputs[:, i] = GATED[:, i].ravel().take(gate + steps[:, :, i])
+        answers = (steps[:, :, 3] & 1).astype(np.float32) * 2 - 1
+        refined = refined[:, :going].copy()
+        change, error, mixed = np.empty_like(refined), np.empty(going, np.float32), np.empty(answers.shape, np.float32)
+        for x, answer, z in zip(inputs, answers, mixed):
+            np.multiply(refined, x, out=change)
+            np.add.reduce(change, axis=0, out=z)
+            np.multiply(z, HALF, out=error)
+            np.subtract(answer, np.tanh(error, out=error), out=error)  # twice the answer less its probability
+            error *= RATE * HALF
+            refined += np.multiply(x, error, out=change)
+        mixed *= -answers
+        total[order[:going]] -= np.log1p(np.exp(mixed, out=mixed), out=mixed).sum(axis=0, dtype=np.float64, where=filled)
+    return total / np.log(10)
 
 
 def per_sum(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -283,12 +298,11 @@ def score(docs: DataFrame, held_out: str, id_column: str = "doc_id", text: str =
         count = np.where(found, known_counts[at], 0) if len(known) else np.zeros(len(distinct), np.int64)
         found, count = found[back], count[back]
         unsure = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(~found)))[starts], pa.int32()), pa.array(tokens[~found]))
-        scores = np.concatenate([log_probability(texts.slice(i, n), code, tables) for i, n in halves(texts)])
-        return [np.diff(starts), per_text(found, starts), per_sum(np.log10(count + 1), starts), unsure, scores, pc.binary_length(texts)]
+        return [np.diff(starts), per_text(found, starts), per_sum(np.log10(count + 1), starts), unsure, log_probability(texts, code, tables), pc.binary_length(texts)]
 
     results = "n_tokens long, known long, seen double, unsure array<long>, score double, bytes long"
     rows = docs.select(F.col(id_column), F.col(held_out).alias("held_out"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
-    scored = stored(with_results(rows, compute, results, "text", (id_column, "held_out", "row")), "text-scores")
+    scored = stored(with_results(rows, compute, results, "text", (id_column, "held_out", "row"), SCORED_BYTES), "text-scores")
     joined = scored.select("row", F.explode("unsure").alias("word")).groupBy("row", "word").agg(F.count("word").alias("n")).join(counts, "word")
     rest = joined.groupBy("row").agg(F.sum("n").alias("more_known"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("more_seen"))
     added = lambda name, more: F.col(name) + F.coalesce(F.col(more), F.lit(0))

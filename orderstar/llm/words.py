@@ -74,8 +74,10 @@ def with_results(
     results: str,
     text: str | Column = "text",
     carry: Sequence[str] = ("doc_id",),
+    size: int = PIECE_BYTES,
 ) -> DataFrame:
-    """The columns ``carry`` of ``docs`` beside what ``compute`` gives for each text.
+    """The columns ``carry`` of ``docs`` beside what ``compute`` gives for each text,
+    about ``size`` bytes of text at a time.
 
     ``results`` declares the new columns (DDL). A carried column with the name of
     a result gives way to it; all other columns of ``docs`` are left out."""
@@ -85,7 +87,7 @@ def with_results(
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=size):
             new = compute(text_of(batch))
             columns = [*batch.columns[:-1], *(pa.array(column) if isinstance(column, np.ndarray) else column for column in new)]
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)

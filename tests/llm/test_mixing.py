@@ -19,6 +19,16 @@ def test_probabilities_of_different_texts_add_up_to_less_than_one():
     assert 0 < each.sum() < 1 and math.isclose(each[0], 10 ** mixing.log_probability(pa.array([""]), code, tables)[0], rel_tol=1e-6)
 
 
+def test_weights_are_refined_through_the_whole_text(monkeypatch):
+    tables = np.random.default_rng(2).integers(-128, 128, (len(mixing.ORDERS), 1 << mixing.TABLE_BITS)).astype(np.int8)
+    texts = pa.array([prose(1, 300), "", prose(2, 40), prose(3, 900)])
+    scores = []
+    for stretch in (64, 512, 1 << 16):
+        monkeypatch.setattr(mixing, "STRETCH", stretch)
+        scores.append(mixing.log_probability(texts, mixing.code_tree(), tables))
+    assert np.allclose(scores[0], scores[2], rtol=1e-5) and np.allclose(scores[1], scores[2], rtol=1e-5)
+
+
 @pytest.mark.parametrize("sent", [10, 1_000_000])
 def test_base_score_equals_a_plain_count_and_held_out_text_is_predicted(spark, sent):
     texts = [*ODD, *(prose(i, 200) for i in range(60)), "unheard-of words only"]
