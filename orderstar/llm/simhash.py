@@ -113,7 +113,9 @@ def route(node: Node | None, points: np.ndarray, at: np.ndarray, home: np.ndarra
 def join_up(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Makes linked points share the smallest root among them."""
     while True:
-        root[:] = root[root]
+        # Only a point that is its own root may be overwritten, or the link it holds is lost.
+        while ((above := root[root]) != root).any():
+            root[:] = above
         low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
         if not (apart := low != high).any():
             return

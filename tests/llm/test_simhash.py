@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import xxhash
 
 from orderstar.llm import simhash
@@ -35,6 +36,14 @@ def test_fingerprints_and_components_equal_a_plain_search(spark):
     assert [r.component_id for r in rows] == [100 + g for g in groups_by_hand(prints, 4)]
 
 
+def test_joining_keeps_earlier_links():
+    root = np.array([0, 1, 2, 3, 4, 5, 3])
+    simhash.join_up(root, np.array([6, 2, 6, 4]), np.array([2, 1, 4, 0]))
+    while (root[root] != root).any():
+        root = root[root]
+    assert root.tolist() == [0, 0, 0, 0, 0, 5, 0]
+
+
 def test_every_link_among_many_points(spark):
     draw = random.Random(5)
     points = [draw.getrandbits(64) for _ in range(1500)]
