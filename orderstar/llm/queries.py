@@ -6,16 +6,22 @@ row by row without moving the texts again.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import bpe, contamination, licenses, lines, mixing, pii, quality, simhash, substrings
+from orderstar.llm import bpe, contamination, licenses, lines, mixing, pieces, pii, quality, simhash, substrings
+from orderstar.llm.words import with_results
 from orderstar.sources.tables import read_table
 
 #: The vocabulary that ``token_digests`` encodes with, a file of the tokenizer folder.
 VOCABULARY = "word_bpe_49k.json"
+#: The model that ``piece_digests`` encodes with.
+PIECES = "piece_bpe_32k.model"
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +46,25 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
     )
 
 
+def piece_digests(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Every document's token count with digests of its tokens and of the text they
+    decode to, and the bytes of the document that its tokens stand for."""
+    model = pieces.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    encoder = None
+
+    def digests(texts: pa.Array) -> list[pa.Array | np.ndarray]:
+        nonlocal encoder
+        encoder = encoder or pieces.Encoder(model)
+        coded = encoder(texts)
+        ids, offsets = coded.tokens.values.to_numpy(), coded.tokens.offsets.to_numpy()
+        hashed = [hashlib.sha256(ids[a:b].astype("<u4")).hexdigest() for a, b in zip(offsets, offsets[1:])]
+        decoded = [hashlib.sha256(text.encode()).hexdigest() for text in pieces.decode(model, coded.tokens).to_pylist()]
+        covered = np.concatenate(([0], np.cumsum(coded.ends.values.to_numpy() - coded.starts.values.to_numpy(), dtype=np.int64)))
+        return [np.diff(offsets), pa.array(hashed, pa.string()), pa.array(decoded, pa.string()), np.diff(covered[offsets])]
+
+    return with_results(read_table(spark, folder, "documents"), digests, "n_tokens long, ids_sha256 string, decoded_sha256 string, n_bytes long")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and whether the quality rules keep it."""
     return quality.judge_documents(read_table(spark, folder, "documents"))
