@@ -12,12 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.plans import approx, backfill, delivery, history, landed, learn, lines, quality, refresh, sales, star, warehouse
+from orderstar.schema import STAR_TABLES
 from orderstar.session import fresh_dir, fresh_name, stored
-from orderstar.sources import extract_csv, landing, tables
-
-
-#: Staged lines that reports read in place of the landings.
-STAGED_TABLE = "staged_lines"
+from orderstar.sources import catalog, extract_csv, landing, tables
 
 
 def fresh_warehouse(spark: SparkSession, purpose: str) -> warehouse.Warehouse:
@@ -30,17 +27,23 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged lines: those that ``publish_staged_lines`` wrote to the folder,
-    or else merged and staged from its landings."""
-    published = f"{folder.rstrip('/')}/{STAGED_TABLE}.parquet"
-    if landing.path_exists(spark, published):
-        return spark.read.parquet(published)
+    """The staged lines: those of the warehouse published in the folder, if there
+    is one, or else merged and staged from its landings."""
+    published = catalog.published(spark, folder.rstrip("/")).get(("staging", warehouse.STAGED_LINES))
+    if published:
+        return published.read(spark)
     return lines.stage_order_lines(lines.valid_lines(current(spark, folder)))
 
 
 def publish_staged_lines(spark: SparkSession, folder: str, target: str) -> None:
-    """Merge the landings and stage their lines once, for all reports over ``target``."""
-    staged(spark, folder).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{STAGED_TABLE}.parquet")
+    """Merge the landings and stage their lines once, for all reports over ``target``.
+
+    ``target`` must be a folder of its own: reports over a folder with published lines
+    read these, so in the landings' folder they would hide later landings."""
+    if landing.path_exists(spark, f"{target.rstrip('/')}/order_lines.parquet"):
+        raise ValueError(f"{target} holds landings; publish into another folder")
+    fresh = lines.stage_order_lines(lines.valid_lines(current(spark, folder)))
+    warehouse.Warehouse(target, prefix=fresh_name("published") + "_").publish(fresh, "staging", warehouse.STAGED_LINES)
 
 
 # Line layers -----------------------------------------------------------------
@@ -192,15 +195,30 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The report of every declared check; see ``quality.enforce`` to fail a
-    run on it."""
-    wh = fresh_warehouse(spark, "quality")
-    warehouse.build_star(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))
-    return warehouse.checked_star(wh, tables.check_rules(spark, folder))
+    """The report of every declared check, written once so that a run can fail on
+    it and keep it. A warehouse published in the folder is checked as it stands."""
+    published = catalog.published(spark, folder.rstrip("/"))
+    if all(("marts", name) in published for name in STAR_TABLES):
+        built = {name: published["marts", name].read(spark) for name in STAR_TABLES}
+    else:
+        built = _built_star(spark, folder)
+    return stored(quality.quality_report(built, tables.check_rules(spark, folder)), "quality-report")
+
+
+def publish_checked_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a star that passes every declared check and return the rows set aside for it."""
+    return warehouse.publish_checked_star(fresh_warehouse(spark, "checked"), _built_star(spark, folder), tables.check_rules(spark, folder))
 
 
 # Publishing --------------------------------------------------------------------
 
+def delivery_report_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the warehouse once and answer the standing delivery questions from it."""
+    wh = fresh_warehouse(spark, "reports")
+    warehouse.publish_reporting_tables(wh, lines.stage_order_lines(lines.valid_lines(current(spark, folder))))
+    return warehouse.delivery_reports(wh, spark)
+
+
 def build_star(spark: SparkSession, folder: str) -> DataFrame:
     wh = fresh_warehouse(spark, "star")
     return warehouse.build_star(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))

@@ -9,13 +9,15 @@ the executors.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderstar.operators.checks import as_text, duplicate_values, null_counts, null_rows, orphan_rows
+from orderstar.session import stored
 
 
 @dataclass(frozen=True)
@@ -117,16 +119,57 @@ def check_relationships(star: dict[str, DataFrame], rules: DataFrame) -> DataFra
     return _union(frames, empty)
 
 
-def quality_report(star: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
-    """One row per rule: its failure count and whether it passed.
+def set_aside(star: Mapping[str, DataFrame], rules: list[Rule]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The star without the rows that break a rule, and those rows.
+
+    Dimension rows go for a null under a not-null rule, and all but one of those that
+    share a value under a unique rule; then fact rows go for a null, or for a key that
+    no remaining dimension row has. The second table has ``model``, ``order_item_id`` (of
+    fact rows), ``key_value`` (of dimension rows under a unique rule, as text) and
+    ``rule_ids``, all rules that the row breaks. Rules of one kind see the rows as built,
+    so a row may break several."""
+    parents = {r.to_model for r in rules if r.test == "relationships"}
+    kept, aside = dict(star), []
+    # Tables that others refer to come first.
+    for model in sorted({r.model for r in rules}, key=lambda m: (m not in parents, m)):
+        table, broken = _table(star, model), []
+        mine = [r for r in rules if r.model == model]
+        unique = [r for r in mine if r.test == "unique"]
+        for rule in mine:
+            name, column = f"rule {rule.rule_id}", F.col(rule.column_name)
+            if rule.test == "not_null":
+                broken.append((rule.rule_id, column.isNull()))
+                continue
+            if rule.test == "unique":
+                # Spark cuts groups of a window by row_number only, so a value that a third of the rows share is sorted, with spills, but never held.
+                place = F.row_number().over(Window.partitionBy(rule.column_name).orderBy(*(F.col(c).asc_nulls_last() for c in star[model].columns)))
+                table = table.withColumn(name, column.isNotNull() & (place > 1))
+            else:
+                keys = kept[rule.to_model].where(F.col(rule.to_column).isNotNull()).select(F.col(rule.to_column).alias(f"{name} key")).distinct()
+                table = table.join(keys, column == F.col(f"{name} key"), "left").withColumn(name, column.isNotNull() & F.col(f"{name} key").isNull())
+            broken.append((rule.rule_id, F.col(name)))
+        hits = F.array_compact(F.array(*(F.when(condition, F.lit(rule_id).cast("bigint")) for rule_id, condition in sorted(broken, key=lambda b: b[0]))))
+        marked = stored(table.withColumn("rule_ids", hits).select(*star[model].columns, "rule_ids"), f"checked-{model}")
+        kept[model] = marked.where(F.size("rule_ids") == 0).drop("rule_ids")
+        value = as_text(star[model], unique[0].column_name) if unique else F.lit(None).cast("string")
+        aside.append(marked.where(F.size("rule_ids") > 0).select(F.lit(model).alias("model"), _item_id(star[model]).alias("order_item_id"), value.alias("key_value"), "rule_ids"))
+    return kept, reduce(DataFrame.unionByName, aside)
+
+
+def quality_report(star: Mapping[str, DataFrame], rules: DataFrame, nulls: Mapping[int, int] | None = None) -> DataFrame:
+    """One row per rule: its failure count and whether it passed. ``nulls`` gives the
+    counts of not-null rules that are known already.
 
     not_null counts offending rows (all rules of a table in one aggregation),
     unique counts duplicated values, relationships counts orphaned rows.
     """
-    parsed = read_rules(rules)
+    parsed, known = read_rules(rules), dict(nulls or {})
     counts: list[DataFrame] = []
-    for model in sorted({r.model for r in parsed if r.test == "not_null"}):
-        mine = [(r.rule_id, r.column_name) for r in parsed if r.test == "not_null" and r.model == model]
+    if known:
+        counts.append(rules.sparkSession.createDataFrame(list(known.items()), "check_id bigint, failures bigint"))
+    missing = [r for r in parsed if r.test == "not_null" and r.rule_id not in known]
+    for model in sorted({r.model for r in missing}):
+        mine = [(r.rule_id, r.column_name) for r in missing if r.model == model]
         counts.append(null_counts(_table(star, model), mine))
     for rule in parsed:
         if rule.test == "unique":

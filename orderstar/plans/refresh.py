@@ -90,13 +90,13 @@ def warehouse_refresh(
     raw = wh.table(spark, "raw", "order_lines")
     wh.publish(lines.quarantine_bad_lines(raw), "raw", "quarantined_lines")
     staged = publish_staging_view(wh, spark, source_layer="raw", source_table="order_lines")
-    counts = publish_star(wh, staged)
-    report = checked_star(wh, rules)
+    written = publish_star(wh, staged, quality.read_rules(rules))
+    report = checked_star(wh, rules, written.nulls)
     failed_by_table = {
         r["model"]: r["n"]
         for r in report.where(~F.col("passed")).groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    summary_rows = [(name, counts[name], failed_by_table.get(name, 0)) for name in STAR_TABLES]
+    summary_rows = [(name, written.row_counts[name], failed_by_table.get(name, 0)) for name in STAR_TABLES]
     summary = spark.createDataFrame(summary_rows, "table_name string, row_count bigint, failed_checks bigint")
     wh.publish(summary, "marts", "refresh_summary")
     failed = report.where(~F.col("passed")).orderBy("rule_id").collect()

@@ -1,23 +1,25 @@
 """Jobs that publish the warehouse's layers as tables.
 
-Layers are catalog schemas: ``raw`` (the newest landing), ``current`` (the
-merged current line table and quarantined rows), ``staging`` (a view) and
-``marts`` (the star). Every table is external, at ``<root>/<layer>/<table>``,
-and is replaced in full, so rerunning a job on unchanged input writes the
-same tables.
+Layers are ``raw`` (the newest landing), ``current`` (the merged current line
+table and quarantined rows), ``staging`` (the staged lines) and ``marts`` (the
+star). Every table is replaced in full, so rerunning a job on unchanged input
+publishes the same rows, and only after its new files are complete: see
+``orderstar.sources.catalog``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import month_start
 from orderstar.operators.latest import keep_newest_version
-from orderstar.plans import lines, quality, star
+from orderstar.plans import delivery, lines, quality, star
 from orderstar.schema import LANDED_COLUMNS, STAR_TABLES
 from orderstar.sources import catalog
 
@@ -28,35 +30,71 @@ class NoCompleteSnapshot(LookupError):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where a warehouse's tables live: a folder and a schema-name prefix."""
+    """Where a warehouse's tables live: a folder and a prefix for the schemas of its layers."""
 
     root: str
     prefix: str = ""
 
+    @property
+    def folder(self) -> str:
+        return self.root.rstrip("/")
+
     def schema(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{name}"
+        return f"{self.folder}/{layer}/{name}"
 
     def ensure(self, spark: SparkSession, layer: str) -> str:
-        catalog.ensure_schema(spark, self.schema(layer), f"{self.root.rstrip('/')}/{layer}")
+        catalog.ensure_schema(spark, self.schema(layer), f"{self.folder}/{layer}")
         return self.schema(layer)
 
-    def publish(self, df: DataFrame, layer: str, name: str, partition_by=()) -> int:
-        self.ensure(df.sparkSession, layer)
-        return catalog.publish_table(df, self.schema(layer), name, self.path(layer, name), partition_by)
+    def write(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> catalog.Version:
+        """Write new contents of a table that readers don't see yet."""
+        return catalog.write_version(df, self.folder, layer, name, partition_by)
+
+    def write_all(self, tables: Mapping[tuple[str, str], DataFrame]) -> list[catalog.Version]:
+        """Write several tables side by side, so that the cluster is not left idle
+        behind the tail of the smallest."""
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            return list(pool.map(lambda item: self.write(item[1], *item[0]), tables.items()))
+
+    def announce(self, spark: SparkSession, versions: Sequence[catalog.Version]) -> None:
+        """Show readers these written tables, all together."""
+        catalog.announce(spark, self.folder, versions)
+        for version in versions:
+            catalog.publish_view(spark, self.ensure(spark, version.layer), version.name, f"SELECT * FROM parquet.`{version.path}`")
+
+    def publish(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> int:
+        """Replace a table; returns its rows. If the write fails, the old contents stay."""
+        version = self.write(df, layer, name, partition_by)
+        self.announce(df.sparkSession, [version])
+        return version.row_count
 
     def table(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
-        return catalog.table(spark, self.schema(layer), name)
+        """The published contents of a table, also for a session that did not write them."""
+        versions = catalog.published(spark, self.folder)
+        if (layer, name) not in versions:
+            raise LookupError(f"{self.folder} has published no table {layer}.{name}")
+        return versions[layer, name].read(spark)
 
 
 # Raw layer -------------------------------------------------------------------
 
 def newest_complete_snapshot(order_lines: DataFrame, landings: DataFrame) -> str | None:
-    """Greatest snapshot name (string order) among complete landings that hold rows."""
-    counted = lines.counted_lines(order_lines.select("snapshot"), landings)
-    return counted.agg(F.max("snapshot").alias("newest")).first()["newest"]
+    """Greatest snapshot name (string order) among complete landings that hold rows.
+
+    Names are tried from the newest down, one first and then ever more at a time, so
+    as a rule only the newest landing is opened."""
+    names = [row.snapshot for row in lines.complete_snapshots(landings).distinct().orderBy(F.desc("snapshot")).collect()]
+    start, size = 0, 1
+    while start < len(names):
+        tried = order_lines.where(F.col("snapshot").isin(names[start : start + size]))
+        newest = tried.agg(F.max("snapshot")).first()[0]
+        if newest is not None:
+            return newest
+        start, size = start + size, size * 8
+    return None
 
 
 def load_latest_snapshot(wh: Warehouse, order_lines: DataFrame, landings: DataFrame, table: str = "order_lines") -> dict:
@@ -112,42 +150,62 @@ def apply_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 # Staging and star ------------------------------------------------------------
 
 STAGING_VIEW = "stg_order_lines"
+#: Staged lines as a written table, from which reports are answered.
+STAGED_LINES = "staged_lines"
 
 
 def publish_staging_view(wh: Warehouse, spark: SparkSession, source_layer: str = "current", source_table: str = "order_lines") -> DataFrame:
     """Publish staging as a stored view over a line table: valid lines only,
     45 renamed columns, dates parsed. It stores no rows."""
-    wh.ensure(spark, "staging")
+    schema = wh.ensure(spark, "staging")
     source = f"`{wh.schema(source_layer)}`.`{source_table}`"
     select = ", ".join(lines.staging_select_sql())
-    catalog.publish_view(spark, wh.schema("staging"), STAGING_VIEW, f"SELECT {select} FROM {source} WHERE {lines.valid_predicate_sql()}")
-    return wh.table(spark, "staging", STAGING_VIEW)
+    catalog.publish_view(spark, schema, STAGING_VIEW, f"SELECT {select} FROM {source} WHERE {lines.valid_predicate_sql()}")
+    return spark.table(f"`{schema}`.`{STAGING_VIEW}`")
+
+
+@dataclass(frozen=True)
+class WrittenStar:
+    """A written star: its versions, and the nulls found on the way by not-null rule."""
+
+    versions: list[catalog.Version]
+    nulls: dict[int, int]
+
+    @property
+    def row_counts(self) -> dict[str, int]:
+        return {version.name: version.row_count for version in self.versions}
+
+
+def write_star(
+    wh: Warehouse, tables: Mapping[str, DataFrame], rules: Sequence[quality.Rule] = (), alongside: Mapping[tuple[str, str], DataFrame] | None = None
+) -> WrittenStar:
+    """Write the star tables and those ``alongside``, not yet visible to readers.
+
+    Not-null rules are counted while the rows pass by, which saves reading the
+    written tables once more."""
+    observed, frames = [], {}
+    for name in STAR_TABLES:
+        counts = [F.count_if(F.col(r.column_name).isNull()).alias(str(r.rule_id)) for r in rules if r.test == "not_null" and r.model == name]
+        frames["marts", name] = tables[name]
+        if counts:
+            observed.append(Observation())
+            frames["marts", name] = tables[name].observe(observed[-1], *counts)
+    versions = wh.write_all(frames | dict(alongside or {}))
+    return WrittenStar(versions, {int(rule): nulls for seen in observed for rule, nulls in seen.get.items()})
 
 
 def publish_star(
-    wh: Warehouse, staged: DataFrame, parallel: int = len(STAR_TABLES) + 1, alongside: dict | None = None
-) -> dict[str, int]:
-    """Write the six star tables, each replaced in full; returns rows written.
-
-    The writes are independent Spark jobs, submitted from a small thread pool
-    so the scheduler runs them side by side instead of leaving the cluster
-    idle behind the smallest dimension's tail. ``alongside`` maps
-    ``(layer, name)`` to further independent tables to write in the same
-    pool; their row counts are returned under ``name``.
-    """
-    built = star.build_star(staged)
-    wh.ensure(staged.sparkSession, "marts")
-    writes = {name: ("marts", name, built[name]) for name in STAR_TABLES}
-    for (layer, name), frame in (alongside or {}).items():
-        wh.ensure(staged.sparkSession, layer)
-        writes[name] = (layer, name, frame)
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {key: pool.submit(wh.publish, frame, layer, name) for key, (layer, name, frame) in writes.items()}
-        return {key: future.result() for key, future in futures.items()}
+    wh: Warehouse, staged: DataFrame, rules: Sequence[quality.Rule] = (), alongside: Mapping[tuple[str, str], DataFrame] | None = None
+) -> WrittenStar:
+    """Replace the six star tables, and those ``alongside``, all together."""
+    written = write_star(wh, star.build_star(staged), rules, alongside)
+    wh.announce(staged.sparkSession, written.versions)
+    return written
 
 
 def read_star(wh: Warehouse, spark: SparkSession) -> dict[str, DataFrame]:
-    return {name: wh.table(spark, "marts", name) for name in STAR_TABLES}
+    versions = catalog.published(spark, wh.folder)
+    return {name: versions["marts", name].read(spark) for name in STAR_TABLES}
 
 
 def build_star(wh: Warehouse, order_lines: DataFrame, landings: DataFrame) -> DataFrame:
@@ -161,19 +219,65 @@ def build_star(wh: Warehouse, order_lines: DataFrame, landings: DataFrame) -> Da
     current = wh.table(spark, "current", "order_lines")
     staged = publish_staging_view(wh, spark)
     quarantined = {("current", "quarantined_lines"): lines.quarantine_bad_lines(current)}
-    counts = publish_star(wh, staged, alongside=quarantined)
+    counts = publish_star(wh, staged, alongside=quarantined).row_counts
     return spark.createDataFrame([(name, counts[name]) for name in STAR_TABLES], "table_name string, row_count bigint")
 
 
-def checked_star(wh: Warehouse, rules: DataFrame) -> DataFrame:
-    """Evaluate every declared check against the written star and write the
-    report next to it; returns the written report."""
+def checked_star(wh: Warehouse, rules: DataFrame, nulls: Mapping[int, int] | None = None) -> DataFrame:
+    """Evaluate every declared check against the published star and publish the
+    report next to it; returns the report. ``nulls`` holds what not-null rules
+    counted while the star was written."""
     spark = rules.sparkSession
-    report = quality.quality_report(read_star(wh, spark), rules)
-    wh.publish(report, "marts", "quality_report")
+    wh.publish(quality.quality_report(read_star(wh, spark), rules, nulls), "marts", "quality_report")
     return wh.table(spark, "marts", "quality_report")
 
 
+def publish_checked_star(wh: Warehouse, tables: Mapping[str, DataFrame], rules: DataFrame) -> DataFrame:
+    """Publish a star without the rows that break a declared rule, and those rows
+    in a table of their own, which is returned.
+
+    The new tables are checked as written; only if every rule passes do readers see
+    them, all together. Otherwise, or if the job stops, the old ones stay."""
+    spark = rules.sparkSession
+    parsed = quality.read_rules(rules)
+    kept, aside = quality.set_aside(tables, parsed)
+    written = write_star(wh, kept, parsed, {("marts", "rows_set_aside"): aside})
+    fresh = {version.name: version.read(spark) for version in written.versions}
+    report = wh.write(quality.quality_report(fresh, rules, written.nulls), "marts", "quality_report")
+    quality.enforce(report.read(spark))
+    wh.announce(spark, [*written.versions, report])
+    return wh.table(spark, "marts", "rows_set_aside")
+
+
+def publish_reporting_tables(wh: Warehouse, staged: DataFrame) -> None:
+    """Publish the staged lines and the star built from them, all together."""
+    spark = staged.sparkSession
+    lines_ = wh.write(staged, "staging", STAGED_LINES)
+    written = write_star(wh, star.build_star(lines_.read(spark)))
+    wh.announce(spark, [lines_, *written.versions])
+
+
+def delivery_reports(wh: Warehouse, spark: SparkSession, market: str = "Europe") -> DataFrame:
+    """Answer the standing delivery questions from the published staged lines and
+    publish each answer as a table; returns all their rows under one header.
+
+    The landings are not read: running the reports again gives the same rows until
+    the warehouse is published anew."""
+    staged = wh.table(spark, "staging", STAGED_LINES)
+    reports = {
+        "late_rate_by_mode": delivery.late_rate_by_mode(staged),
+        "delay_by_mode_in_market": delivery.delay_by_mode_in_market(staged, market),
+        "worst_routes": delivery.worst_routes(staged),
+        "delivery_patterns": delivery.delivery_patterns(staged),
+    }
+    versions = wh.write_all({("reports", name): rows for name, rows in reports.items()})
+    wh.announce(spark, versions)
+    rows = [version.read(spark).withColumn("report", F.lit(version.name)) for version in versions]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    first = ["report", "rank", "shipping_mode", "order_region", "order_country", "year", "month", "is_weekend"]
+    return together.select(*first, *(c for c in together.columns if c not in first))
+
+
 def partitioned_fact_export(wh: Warehouse, fact: DataFrame, table: str = "fact_order_items_by_month") -> DataFrame:
     """Write the fact partitioned by order month (first day of the month of
     order_date_key; NULL dates form their own partition), replacing earlier

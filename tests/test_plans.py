@@ -73,5 +73,5 @@ def test_reports_read_published_lines_instead_of_landings(spark, folder):
     target = fresh_dir(spark, "published")
     jobs.publish_staged_lines(spark, folder, target)
     report = jobs.late_rate_by_mode(spark, target)
-    assert "staged_lines.parquet" in _plan(report) and "order_lines.parquet" not in _plan(report)
+    assert "staging/staged_lines" in _plan(report) and "order_lines.parquet" not in _plan(report)
     assert sorted(map(str, report.collect())) == sorted(map(str, jobs.late_rate_by_mode(spark, folder).collect()))
