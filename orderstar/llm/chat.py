@@ -16,13 +16,17 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.llm import bpe
+from orderstar.llm.words import split_words, with_results
+
 #: What common chat templates use as marks, after its first character and any backslashes.
 CONTROL = r"([<\[])(\\*)(/?s>|/?INST\]|<SYS>>|</SYS>>|\|[a-z_]+\|>)"
 #: One turn of the template: role and text between marks.
@@ -46,11 +50,8 @@ def unescape(text: str) -> str:
 
 def read_back(formatted: str) -> list[Turn]:
     """The turns of a window, as they were before formatting."""
-    return [Turn(role.replace("\\n", "\n").replace("\\\\", "\\") if "\\" in role else role, unescape(text)) for role, text in TURN.findall(formatted)]
-
-
-def word_count(text: str) -> int:
-    return len(text.split())
+    plain = lambda role: re.sub(r"\\(.)", lambda mark: "\n" if mark[1] == "n" else mark[1], role)
+    return [Turn(plain(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
 def write(turns: list[Turn], repeated: int) -> tuple[str, list[dict[str, int]]]:
@@ -68,15 +69,14 @@ def write(turns: list[Turn], repeated: int) -> tuple[str, list[dict[str, int]]]:
 class Cutter:
     """Takes one conversation turn by turn and gives its windows."""
 
-    def __init__(self, budget: int, history: int, tokens: Callable[[str], int]):
-        self.budget, self.history, self.tokens = budget, history, tokens
+    def __init__(self, budget: int, history: int):
+        self.budget, self.history = budget, history
         self.system: list[Turn] = []
         self.turns: list[Turn] = []  # those of the last window that history may repeat, then the new ones
         self.sums = [0]  # tokens before each of them and after the last
         self.old = self.system_tokens = 0
 
-    def add(self, turn: Turn) -> Iterator[tuple[str, int, list]]:
-        size = self.tokens(turn.text)
+    def add(self, turn: Turn, size: int) -> Iterator[tuple[str, int, list]]:
         if len(self.turns) > self.old and self.system_tokens + self.sums[-1] + size > self.budget:
             yield self.window()
             # History is what still fits of the last turns, and gives way to a long new turn.
@@ -96,17 +96,19 @@ class Cutter:
         return result[0], repeated, result[1]
 
 
-def training_windows(turns: DataFrame, budget: int = 1024, history: int = 256, tokens: Callable[[str], int] = word_count) -> DataFrame:
+def training_windows(turns: DataFrame, budget: int = 1024, history: int = 256, vocabulary: bpe.Model | None = None) -> DataFrame:
     """Windows of each conversation in ``turns`` (conv_id, turn, role, text).
 
     Returns ``conv_id``, ``window`` (its number), ``text``, ``repeated`` (how many of
     its turns earlier windows hold) and ``loss`` (spans of characters to learn). A
-    window has at most ``budget`` tokens unless one turn with the system turn is
-    longer. Null roles and texts are empty; turns with equal numbers are ordered by
+    window has at most ``budget`` tokens of the vocabulary (words without one) unless
+    one turn with the system turn is longer. Null roles and texts are empty; turns with equal numbers are ordered by
     role and text, null numbers come first; repeated rows are turns of their own.
     Only a system turn that comes first is kept in all windows."""
     order = ["conv_id", "turn", "role", "text"]
     rows = turns.select("conv_id", "turn", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")))
+    count = lambda texts: np.diff((bpe.encode(vocabulary, texts).offsets if vocabulary else split_words(texts).starts))
+    counted = with_results(rows, lambda texts: [count(texts)], "size long", "text", ("conv_id", "turn", "role", "text"))
     schema = pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("text", pa.string()), ("repeated", pa.int64()), ("loss", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +118,12 @@ def training_windows(turns: DataFrame, budget: int = 1024, history: int = 256, t
         def windows() -> Iterator[tuple]:
             nonlocal current, cutter, number
             for batch in batches:
-                for conversation, role, text in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
+                for conversation, role, text, tokens in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4))):
                     if cutter is None or conversation != current:
                         if cutter:
                             yield current, number, *cutter.window()
-                        current, cutter, number = conversation, Cutter(budget, history, tokens), 0
-                    for window in cutter.add(Turn(role, text)):
+                        current, cutter, number = conversation, Cutter(budget, history), 0
+                    for window in cutter.add(Turn(role, text), tokens):
                         yield current, number, *window
                         number += 1
             if cutter:
@@ -136,11 +138,11 @@ def training_windows(turns: DataFrame, budget: int = 1024, history: int = 256, t
         if done:
             yield batch_of(done)
 
-    dealt = rows.repartition("conv_id").sortWithinPartitions(*order)
+    dealt = counted.repartition("conv_id").sortWithinPartitions(*order)
     return dealt.mapInArrow(cut, "conv_id long, window long, text string, repeated long, loss array<struct<start:long,end:long>>")
 
 
-def conversation_digests(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
+def conversation_digests(turns: DataFrame, budget: int = 1024, history: int = 256, vocabulary: bpe.Model | None = None) -> DataFrame:
     """For each conversation, digests of its turns and of what counts for the loss, read back from its windows."""
     schema = "conv_id long, window long, n_turns long, turns string, learnt string, chars long"
 
@@ -154,7 +156,7 @@ def conversation_digests(turns: DataFrame, budget: int = 1024, history: int = 25
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["conv_id", "window", "n_turns", "turns", "learnt", "chars"])
 
-    windows = training_windows(turns, budget, history).mapInArrow(read, schema)
+    windows = training_windows(turns, budget, history, vocabulary).mapInArrow(read, schema)
     joined = lambda name: F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("window", name))), lambda w: w[name]), "")
     whole = windows.groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), joined("turns").alias("turns"), joined("learnt").alias("learnt"), F.sum("chars").alias("formatted_chars"))
     return whole.select(
