@@ -28,7 +28,9 @@ BOILERPLATE = [
     "subscribe to our newsletter", "click here to", "back to top", "skip to content", "lorem ipsum",
 ]
 SYMBOLS = r"[#*$%&|<>]"
-END_MARK = r"""[.!?:;…。！？]["'”’»)\]]*[ \t\r]*$"""
+END_MARKS = list(".!?:;…。！？")
+#: What may follow an end mark in its line.
+CLOSING = "\"'”’»)]"
 REPEATED_MARKS = r"[!?*#$%&]{2,}"
 SEPARATORS = r"[|»›•·>]"
 
@@ -74,7 +76,8 @@ def repeated_words(text: Words, length: int = 3) -> np.ndarray:
 def failing_lines(lines: pa.Array, n_words: np.ndarray, n_symbols: np.ndarray, rules: Rules) -> np.ndarray:
     """Whether each line breaks a punctuation, navigation or boilerplate rule."""
     numbers = lambda counts: counts.to_numpy(zero_copy_only=False)
-    ended = numbers(pc.match_substring_regex(pc.utf8_slice_codeunits(lines, -12), END_MARK))
+    trimmed = pc.utf8_rtrim(pc.utf8_rtrim(lines, characters=" \t\r"), characters=CLOSING)
+    ended = numbers(pc.is_in(pc.utf8_slice_codeunits(trimmed, -1), value_set=pa.array(END_MARKS)))
     shouted = numbers(pc.count_substring_regex(lines, REPEATED_MARKS))
     separators = numbers(pc.count_substring_regex(lines, SEPARATORS))
     punctuation = (n_symbols > rules.max_symbols * n_words) | (shouted > rules.max_symbols * n_words) | (~ended & (n_words < rules.fragment_words))

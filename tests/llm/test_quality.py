@@ -39,5 +39,11 @@ def test_prose_stays_and_junk_goes(spark):
     assert left[0].kept == 7 and left[0].n_words == "x"
 
 
+def test_end_mark_is_found_behind_blanks_and_brackets(spark):
+    lines = ["Yes, it is.", "Yes, it is." + " " * 14, 'Yes, "it (is.)"' + ")" * 15 + "\r", "Yes, it is", "Yes, it is. x"]
+    rows = quality.judge_documents(frame(spark, lines)).collect()
+    assert {r.doc_id: r.n_lines_failed for r in rows} == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1}
+
+
 def test_empty_table(spark):
     assert quality.judge_documents(frame(spark, [])).count() == 0
