@@ -20,6 +20,16 @@ from pyspark.sql import functions as F
 BEFORE, AFTER = 40, 20
 
 
+#: Characters of an international bank account number, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+ACCOUNTS = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items())
+
+
 class Kind(NamedTuple):
     name: str
     pattern: str  # every start is tried once, so that long texts take time in proportion
@@ -34,7 +44,7 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[0-9]", r"\bip\b|address|server|host|login", 0.7),
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])", "[0-9]", "card|visa|credit|debit|payment", 0.7),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+", "phone|call|tel|mobile|fax", 0.8),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])", "[0-9]", "iban|account|bank|konto", 0.9),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{ACCOUNTS})(?![A-Za-z0-9])", "[0-9]", "iban|account|bank|konto", 0.9),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]", "ssn|social security", 0.3),
     Kind("secret", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])", "[0-9]", "token|secret|password|key", 0.3),
 ]

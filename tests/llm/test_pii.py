@@ -41,6 +41,13 @@ def test_checksums_and_context_decide(spark):
     assert found == {0: ["iban"], 1: [], 2: ["secret"], 3: [], 4: ["ssn"], 5: []}
 
 
+def test_account_number_ends_where_its_country_says(spark):
+    # A published example number.
+    texts = [f"BE68 5390 0754 7034{rest}" for rest in ("", " EUR", " PAID", ".", "5", " 12 items", "X")]
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "iban"] for r in pii.personal_data(frame(spark, texts)).collect()}
+    assert found == {i: [] if i in (4, 6) else [(0, 19)] for i in range(7)}
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a@b.c"), (1, "a@b.c"), (1, "a@b.c")], "doc_id long, text string").selectExpr("*", "1 AS row", "2 AS email")
     assert [len(r.spans) for r in pii.personal_data(docs).collect()] == [1, 1, 1]
