@@ -5,7 +5,7 @@ along a fixed code tree. For every choice there are predictions from hashed
 contexts of several lengths: how often either answer followed that context in all
 training texts. The predictions are combined in the logistic domain. A gate, the
 number of longer contexts seen in training, picks their weights, and factors on
-these are refined after every choice. The choices multiply up to the text's probability.
+these are refined after every few choices. The choices multiply up to the text's probability.
 
 Each text starts from the same weights and refines them to its end, so a score
 depends on the text and the counts alone. Numpy takes one step of many texts at a time.
@@ -41,11 +41,13 @@ END = 256
 #: Frequent bytes of European languages in about their order; they get short codes.
 FREQUENT = b" enthairosd\xc3ulcm.gpbf,wyv\xa9kzT\nEAxqOISH\xa8\xb3\xbcjNRDL10%&*!$|#\xa42"
 #: Choices of each text that are laid out at a time, and bytes of text that are spelled at a time, about.
-STRETCH, SLICE_BYTES = 512, 1 << 18
+STRETCH, SLICE_BYTES = 128, 1 << 16
 #: Bytes of text that are scored side by side: the more texts, the less the steps of the longest weigh.
 SCORED_BYTES = 8 << 20
 #: Weights to start from, by the number of longer contexts that training has seen, and the rate of refinement.
 WEIGHTS = np.array([[1.0, 0.0, 0.0], [0.2, 0.8, 0.0], [0.15, 0.5, 0.5]], np.float32)
+#: Choices of a text between two refinements of its weights.
+REFINED_EVERY = 8
 RATE, HALF = np.float32(0.03), np.float32(0.5)
 #: Steps of the stored log odds for one natural unit; the lowest number marks a context never seen.
 SCALE, UNSEEN = 14, -128
@@ -125,9 +127,8 @@ def choices(packed: np.ndarray, starts: np.ndarray, code: Code) -> Choices:
         context = (context + field(back)) * MULTIPLIER
         context ^= context >> np.uint32(15)
         if back in ORDERS:
-            place = np.repeat(context, count)
-            place ^= node
-            place *= MULTIPLIER
+            place = np.repeat(context * MULTIPLIER, count)
+            place += node
             place >>= np.uint32(32 - TABLE_BITS)
             places.append(place)
     return Choices(code.bit[node_at], places, np.concatenate(([0], ends))[starts], count)
@@ -210,23 +211,24 @@ def log_probability(texts: pa.Array, code: Code, tables: np.ndarray) -> np.ndarr
         at = np.arange(done, min(done + STRETCH, int(length[0])))
         filled = at[:, None] < length[:going]
         # Row by row the next choice of every text.
-        steps = np.zeros(filled.shape, np.uint32)
-        steps[filled] = odds[(at[:, None] + start[:going])[filled]]
+        steps = odds.take(at[:, None] + start[:going], mode="clip")
+        steps *= filled  # a text that has ended counts for nothing
         steps = steps.view(np.uint8).reshape(*filled.shape, 4)
         gate = (steps[:, :, 3] >> 1).astype(np.int16) << 8
-        inputs = np.empty((len(at), len(ORDERS), going), np.float32)
+        inputs = np.empty((len(ORDERS), len(at), going), np.float32)
         for i in range(len(ORDERS)):
-            inputs[:, i] = GATED[:, i].ravel().take(gate + steps[:, :, i])
+            inputs[i] = GATED[:, i].ravel().take(gate + steps[:, :, i])
         answers = (steps[:, :, 3] & 1).astype(np.float32) * 2 - 1
         refined = refined[:, :going].copy()
-        change, error, mixed = np.empty_like(refined), np.empty(going, np.float32), np.empty(answers.shape, np.float32)
-        for x, answer, z in zip(inputs, answers, mixed):
-            np.multiply(refined, x, out=change)
-            np.add.reduce(change, axis=0, out=z)
-            np.multiply(z, HALF, out=error)
-            np.subtract(answer, np.tanh(error, out=error), out=error)  # twice the answer less its probability
+        mixed = np.empty(answers.shape, np.float32)
+        for step in range(0, len(at), REFINED_EVERY):
+            now = slice(step, step + REFINED_EVERY)
+            x, z = inputs[:, now], mixed[now]
+            np.einsum("psn,pn->sn", x, refined, out=z)
+            error = np.tanh(z * HALF)
+            np.subtract(answers[now], error, out=error)  # twice the answer less its probability
             error *= RATE * HALF
-            refined += np.multiply(x, error, out=change)
+            refined += np.einsum("psn,sn->pn", x, error)
         mixed *= -answers
         total[order[:going]] -= np.log1p(np.exp(mixed, out=mixed), out=mixed).sum(axis=0, dtype=np.float64, where=filled)
     return total / np.log(10)
