@@ -60,13 +60,13 @@ def without_shared_lines(
         .groupBy(F.col("document").alias("holder of lines"), F.col("version").alias("holding version"))
         .agg(F.collect_set("position").alias("dropped lines"))
     )
-    held = (document == F.col("holder of lines")) & (version == F.col("holding version"))
-    joined = docs.join(dropped.hint("shuffle_hash"), held, "left")
-    all_lines = split_lines(F.col(text))
-    left = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("dropped lines"))
-    kept = F.when(F.col("dropped lines").isNull(), F.coalesce(F.col(text), F.lit(""))).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(all_lines, i)), "\n")
-    )
-    counts = {"n_lines": F.size(all_lines).cast("long"), "n_dropped": F.greatest(F.size("dropped lines"), F.lit(0)).cast("long")}
+    # The lines are split before the join, so that putting a text together takes them one by one from an array.
+    lined = docs.select(*(c for c in docs.columns if c != text), document.alias("own id"), version.alias("own version"), split_lines(F.col(text)).alias("all lines"))
+    held = (F.col("own id") == F.col("holder of lines")) & (F.col("own version") == F.col("holding version"))
+    joined = lined.join(dropped.hint("shuffle_hash"), held, "left")
+    gone = F.coalesce("dropped lines", F.array().cast("array<int>"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("all lines") - 1), gone)
+    kept = F.array_join(F.when(F.size(gone) == 0, F.col("all lines")).otherwise(F.transform(left, lambda i: F.get("all lines", i))), "\n")
+    counts = {"n_lines": F.size("all lines").cast("long"), "n_dropped": F.size(gone).cast("long")}
     columns = [kept.alias(name) if name == text else F.col(name) for name in docs.columns if name not in counts]
     return joined.select(*columns, *(count.alias(name) for name, count in counts.items()))

@@ -36,3 +36,10 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert without_shared_lines(frame(spark, [])).count() == 0
+
+
+def test_text_of_very_many_lines(spark):
+    shared = "this made-up line stands in three documents"
+    long = "\n".join(f"line number {i}" if i % 3 else shared for i in range(100_000))
+    rows = {r.doc_id: r for r in without_shared_lines(frame(spark, [long, shared, shared])).collect()}
+    assert rows[0].n_dropped == 33_334 and rows[0].text == "\n".join(x for x in long.split("\n") if x != shared)
