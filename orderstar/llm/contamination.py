@@ -7,7 +7,8 @@ all texts are also compared in lower case, without placeholders for names; eithe
 kind of window counts. Hits on one diagonal (position in the document less
 position in the item) are one copy of the item; its placeholders must be filled
 consistently, one value for each value of the item. A document holds an item if
-consistent copies cover enough of its windows.
+consistent copies cover enough of its windows. A window of placeholders alone
+counts only where their words are the same too.
 
 All steps are built-in functions, and only hits are shuffled. The benchmark's
 windows go to every task up to ``SENT_WINDOWS``; a larger benchmark is joined
@@ -16,6 +17,8 @@ through a shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,9 +50,12 @@ def windows(rows: DataFrame, text: str) -> DataFrame:
     return grams.withColumn("gram", F.col("gram").bitwiseXOR(F.col("cased").cast("long")))
 
 
-def filling() -> Column:
-    """The words of the window in place of placeholders, by position and in lower case."""
-    return F.array(*(F.when(F.get("template", F.col("at") + i).startswith("#"), F.lower(F.get("words", F.col("at") + i))) for i in range(WINDOW)))
+def filling() -> list[Column]:
+    """``found``, the words of the window in place of placeholders, by position and in
+    lower case; and ``plain``, whether it has other words."""
+    fixed = [~F.get("template", F.col("at") + i).startswith("#") for i in range(WINDOW)]
+    words = [F.when(~is_fixed, F.lower(F.get("words", F.col("at") + i))) for i, is_fixed in enumerate(fixed)]
+    return [F.array(*words).alias("found"), reduce(Column.__or__, fixed).alias("plain")]
 
 
 def leaks(
@@ -72,15 +78,20 @@ def leaks(
     number) and ``version`` a hash of the text; rows that repeat both are one. Null
     and empty texts hold nothing, and items shorter than a window aren't looked for."""
     items = windows(benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("source")).distinct(), "source")
-    items = items.select("gram", "item", F.col("at").alias("item_at"), filling().alias("original"), (F.size("words") - WINDOW + 1).alias("windows"))
+    items = items.select("gram", "item", F.col("at").alias("item_at"), filling()[0].alias("original"), (F.size("words") - WINDOW + 1).alias("windows"))
+    own = ["gram", "document", "version", "at", *filling()]
+    sought = windows(docs.select(*row_key(id_column, text), F.col(text).alias("source")), "source")
+    # A hit keeps the words of its own window only. A large benchmark is joined through a
+    # shuffle, so there each window is reduced to them first.
     if items.count() <= SENT_WINDOWS:
-        items = F.broadcast(items)
-    texts = docs.select(*row_key(id_column, text), F.col(text).alias("source"))
-    hits = windows(texts, "source").join(items, "gram").select(
-        "document", "version", "item", "windows", "item_at", (F.col("at") - F.col("item_at")).alias("diagonal"),
-        F.filter(F.arrays_zip(filling().alias("found"), "original"), lambda pair: pair["found"].isNotNull()).alias("pairs"),
-    )
-    pairs = F.array_distinct(F.flatten(F.collect_set("pairs")))
+        found = sought.join(F.broadcast(items), "gram").select(*own, "item", "item_at", "original", "windows")
+    else:
+        found = sought.select(*own).join(items, "gram")
+    # Names or numbers in a row prove nothing by their kind alone.
+    telling = found.where(F.col("plain") | (F.col("found") == F.col("original")))
+    hits = telling.withColumn("diagonal", F.col("at") - F.col("item_at"))
+    filled = lambda hit: F.filter(F.arrays_zip(hit["found"].alias("found"), hit["original"].alias("original")), lambda pair: pair["found"].isNotNull())
+    pairs = F.array_distinct(F.flatten(F.transform(F.collect_set(F.struct("found", "original")), filled)))
     copies = hits.groupBy("document", "version", "item", "diagonal").agg(
         F.max("windows").alias("windows"), F.collect_set("item_at").alias("held"), pairs.alias("pairs")
     )

@@ -38,7 +38,7 @@ def run_at(words: str, at: str, length: int) -> list[Column]:
 def exploded_grams(rows: DataFrame, words: str, length: int) -> DataFrame:
     """``rows`` once for each run of ``length`` words, with its position ``at`` and its hash ``gram``."""
     return (
-        rows.select("*", F.posexplode(words).alias("at", "first word"))
+        rows.select("*", F.posexplode_outer(words).alias("at", "first word"))
         .where(F.col("at") <= F.size(words) - length)
         .withColumn("gram", F.xxhash64("first word", *run_at(words, "at", length)[1:]))
         .drop("first word")

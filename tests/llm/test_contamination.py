@@ -1,3 +1,9 @@
+import random
+from collections import defaultdict
+
+import pytest
+import regex
+
 from orderstar.llm import contamination
 from tests.llm.texts import ODD, frame, prose
 
@@ -32,3 +38,64 @@ def test_clean_documents_stay_as_they_are(spark):
     assert sorted(r.item for r in left.collect()) == [3, 4, 4]
     assert contamination.without_leaks(frame(spark, []), benchmark).count() == 0
     assert contamination.leaks(docs.select("doc_id", "text"), benchmark.limit(0)).count() == 0
+
+
+def plainly(documents, items, min_share=0.5, min_windows=20, min_consistent=0.8):
+    """Documents and the items they hold, by comparing every window with every other."""
+
+    def windows(text):
+        words = [w for w in regex.split(r"[^\p{L}\p{M}\p{N}]+", regex.sub(r"(?<=[0-9])[.,](?=[0-9])", "", text or "")) if w]
+        for cased in (True, False):
+            own = words if cased else [w.lower() for w in words]
+            kind = lambda w: "#number" if w < ":" else "#name" if w != w.lower() else "#unit" if w in contamination.UNITS else w
+            for at in range(len(own) - 5):
+                template = tuple(map(kind, own[at : at + 6]))
+                yield (cased, template), at, tuple(w.lower() if t[0] == "#" else None for w, t in zip(own[at : at + 6], template))
+
+    found = set()
+    for item, source in items.items():
+        sought = defaultdict(list)
+        for gram, at, words in windows(source):
+            sought[gram].append((at, words))
+        total = len({at for places in sought.values() for at, _ in places})
+        for document, text in enumerate(documents):
+            copies = defaultdict(set)
+            for gram, at, words in windows(text):
+                for item_at, original in sought.get(gram, ()):
+                    if None in words or words == original:
+                        copies[at - item_at].add((item_at, words, original))
+            held, longest = set(), 0
+            for hits in copies.values():
+                pairs = {pair for _, words, original in hits for pair in zip(words, original) if pair[0] is not None}
+                if min(len({a for a, _ in pairs}), len({b for _, b in pairs})) >= min_consistent * len(pairs):
+                    held |= {at for at, *_ in hits}
+                    longest = max(longest, len({at for at, *_ in hits}))
+            if held and (len(held) >= min_share * total or longest >= min_windows):
+                found.add((document, item))
+    return found
+
+
+CITIES = "Match the rivers to Paris, Rome, Vienna, Madrid, Lisbon, Athens, Dublin, Oslo, Prague and Warsaw"
+SUMS = "Add 12 15 18 21 24 27 30 33 36 39 42 45 and name the total"
+
+
+@pytest.mark.parametrize("sent", [0, 500_000])
+def test_equals_comparing_all_windows(spark, monkeypatch, sent):
+    monkeypatch.setattr(contamination, "SENT_WINDOWS", sent)
+    draw = random.Random(9)
+    items = {7: QUESTION, 8: OTHER, 9: CITIES, 10: SUMS}
+    documents = ["The Ten Best Hotels Near The Old Market Of Our Lovely Town", "Totals 1 2 3 4 5 6 7 8 9 10 11 12 13", CITIES.upper(), SUMS, *ODD]
+    for i in range(60):
+        words = draw.choice(list(items.values())).split()
+        for _ in range(draw.randrange(6)):
+            words[draw.randrange(len(words))] = draw.choice(["Maria", "7", "km", "apples", "THE"])
+        documents.append(prose(i, 20) + " " + " ".join(words[draw.randrange(8) :]))
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.document, r.item) for r in contamination.leaks(frame(spark, documents), benchmark).collect()}
+    assert found == plainly(documents, items)
+    assert not {0, 1} & {document for document, _ in found} and {(2, 9), (3, 10)} <= found
+
+
+def test_page_that_reprints_an_item_very_often(spark):
+    benchmark = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
+    assert contamination.leaks(frame(spark, [f"{QUESTION}\n" * 3000]), benchmark).count() == 1
