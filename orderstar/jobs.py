@@ -129,6 +129,14 @@ def mode_switch_savings(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.mode_switch_savings(staged(spark, folder), min_lines=30)
 
 
+def underperforming_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.underperforming_destinations(staged(spark, folder))
+
+
+def promise_days_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.promise_days_backtest(staged(spark, folder))
+
+
 def late_rate_by_segment_month(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.late_rate_by_segment_month(staged(spark, folder))
 
@@ -274,6 +282,14 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return landed.snapshot_diff(tables.order_lines(spark, folder), tables.landings(spark, folder))
 
 
+def fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.fulfilment_times(tables.order_lines(spark, folder), tables.landings(spark, folder))
+
+
+def late_rate_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.late_rate_restatements(tables.order_lines(spark, folder), tables.landings(spark, folder))
+
+
 def landing_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return landed.landing_gaps(tables.landings(spark, folder))
 

@@ -8,6 +8,8 @@ staged lines, those attributes ride along without a join. Late means the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,6 +109,48 @@ def mode_switch_savings(staged: DataFrame, min_lines: int = 30) -> DataFrame:
     )
 
 
+def underperforming_destinations(staged: DataFrame) -> DataFrame:
+    """Per destination region and country: late lines against those its mix of
+    shipping modes explains, at each mode's late rate over all destinations. A
+    ``late_ratio`` above 1 means later than the modes explain."""
+    place = ["order_region", "order_country"]
+    flagged = _fact(staged, *place, "shipping_mode").where(F.col("late_delivery_risk").isNotNull())
+    per_mode = flagged.groupBy(*place, "shipping_mode").agg(F.count(F.lit(1)).alias("lines"), late_lines().alias("late_lines"))
+    # One row per destination and mode remains, so a window per mode is bounded by geography.
+    mode = Window.partitionBy("shipping_mode")
+    expected = F.col("lines") * F.sum("late_lines").over(mode) / F.sum("lines").over(mode)
+    return per_mode.withColumn("expected_late", expected).groupBy(*place).agg(
+        F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"), F.sum("expected_late").alias("expected_late"),
+        ratio(F.sum("late_lines"), F.sum("expected_late")).alias("late_ratio"),
+    )
+
+
+def promise_days_backtest(staged: DataFrame, cutoff: dt.date = dt.date(2017, 10, 1), target: float = 0.8) -> DataFrame:
+    """Per market and shipping mode: the fewest days that ``target`` of the lines
+    ordered before ``cutoff`` kept to, and how many later lines kept to them and to
+    the promise they were given.
+
+    Lines reduce to one row per combination of day counts, from which all figures follow."""
+    group = ["market", "shipping_mode"]
+    days = (
+        staged.where("order_date IS NOT NULL AND shipping_days_real IS NOT NULL")
+        .withColumn("planning", F.col("order_date") < F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
+        .groupBy(*group, "planning", "shipping_days_real", "shipping_days_scheduled").agg(F.count(F.lit(1)).alias("n"))
+    )
+    own = Window.partitionBy(*group)
+    planned = F.when(F.col("planning"), F.col("n"))
+    upto = F.sum(planned).over(own.orderBy("shipping_days_real").rangeBetween(Window.unboundedPreceding, 0))
+    enough = F.col("planning") & (upto / F.sum(planned).over(own) >= target)
+    promised = days.withColumn("enough", F.when(enough, F.col("shipping_days_real"))).withColumn("promise_days", F.min("enough").over(own))
+    tested = ~F.col("planning")
+    count = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    return promised.groupBy(*group).agg(
+        count(F.col("planning")).alias("planning_lines"), F.max("promise_days").alias("promise_days"), count(tested).alias("test_lines"),
+        ratio(count(tested & (F.col("shipping_days_real") <= F.col("shipping_days_scheduled"))), count(tested & F.col("shipping_days_scheduled").isNotNull())).alias("kept_today"),
+        ratio(count(tested & (F.col("shipping_days_real") <= F.col("promise_days"))), count(tested)).alias("kept_promise"),
+    ).where("planning_lines > 0")
+
+
 STATUS_COUNTS = [
     ("Advance shipping", "advance_lines"),
     ("Late delivery", "late_status_lines"),
