@@ -38,6 +38,21 @@ def parse_date_text_sql(column: str) -> str:
     )
 
 
+# YYYY-MM-DD HH:MM:SS, every digit written out.
+ISO_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+
+
+def read_date_text_sql(column: str) -> str:
+    """SQL for the minute that a date text names in one of three forms, else NULL:
+    well formed, day first (only where month first names no real minute), or ISO
+    with its seconds dropped."""
+    day_first = f"regexp_replace({column}, '^([0-9]+)/([0-9]+)/', '$2/$1/')"
+    field = lambda start, length: f"CAST(substring({column}, {start}, {length}) AS INT)"
+    iso = f"try_make_timestamp_ntz({field(1, 4)}, {field(6, 2)}, {field(9, 2)}, {field(12, 2)}, {field(15, 2)}, 0)"
+    literal = ISO_TEXT_PATTERN.replace("\\", "\\\\")
+    return f"coalesce({parse_date_text_sql(column)}, {parse_date_text_sql(day_first)}, CASE WHEN {column} RLIKE '{literal}' THEN {iso} END)"
+
+
 def parse_date_text(column: str) -> Column:
     """The timestamp a well-formed date text names; NULL for NULL or malformed text."""
     return F.expr(parse_date_text_sql(column))

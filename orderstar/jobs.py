@@ -220,6 +220,23 @@ def publish_checked_star(spark: SparkSession, folder: str) -> DataFrame:
 
 # Publishing --------------------------------------------------------------------
 
+def recover_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a star that includes quarantined lines with readable dates; returns each
+    quarantined line's dates and whether it was recovered."""
+    return warehouse.recover_quarantined_lines(fresh_warehouse(spark, "recovery"), stored(current(spark, folder), "current"))
+
+
+def conformed_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one geography row per real place, with the fact pointing at it, and return the places."""
+    return warehouse.publish_places(fresh_warehouse(spark, "places"), stored(staged(spark, folder), "staged"))
+
+
+def star_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish versioned customers and prices, and return the versions of every order line."""
+    fact = warehouse.publish_history(fresh_warehouse(spark, "history"), staged(spark, folder))
+    return fact.select("order_item_id", "customer_id", "customer_version", "product_id", "product_version")
+
+
 def delivery_report_pack(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the warehouse once and answer the standing delivery questions from it."""
     wh = fresh_warehouse(spark, "reports")
@@ -438,28 +455,28 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # Learned answers ---------------------------------------------------------------
 
 def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return learn.late_delivery_classifier(staged(spark, folder))
+    return learn.late_delivery_classifier(stored(staged(spark, folder), "staged"))
 
 
 def shipping_days_regression(spark: SparkSession, folder: str) -> DataFrame:
-    return learn.shipping_days_regression(staged(spark, folder))
+    return learn.shipping_days_regression(stored(staged(spark, folder), "staged"))
 
 
 def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return learn.fraud_classifier(staged(spark, folder))
+    return learn.fraud_classifier(stored(staged(spark, folder), "staged"))
 
 
 def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return learn.weekly_demand_forecast(staged(spark, folder))
+    return learn.weekly_demand_forecast(stored(staged(spark, folder), "staged"))
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return learn.frequent_product_sets(staged(spark, folder))
+    return learn.frequent_product_sets(stored(staged(spark, folder), "staged"))
 
 
 def destination_hub_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return learn.destination_hub_clusters(staged(spark, folder))
+    return learn.destination_hub_clusters(stored(staged(spark, folder), "staged"))
 
 
 def route_delay_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    return learn.route_delay_drivers(staged(spark, folder))
+    return learn.route_delay_drivers(stored(staged(spark, folder), "staged"))

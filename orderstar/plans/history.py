@@ -40,14 +40,18 @@ def _day(column: str):
     return F.to_date(F.col(column))
 
 
-def customer_history_scd2(staged: DataFrame) -> DataFrame:
-    """Type 2 history of each customer's attributes: one row per maximal run
-    of lines with equal attributes, with its validity interval."""
+def customer_runs(staged: DataFrame, *carried: str) -> DataFrame:
+    """Lines with a customer and an order date, numbered by ``version``: a customer's
+    maximal runs of lines with equal attributes, from 1. ``carried`` columns stay."""
     dated = staged.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
-        "customer_id", "order_date", "order_item_id", *CUSTOMER_ATTRIBUTES
+        "customer_id", "order_date", "order_item_id", *CUSTOMER_ATTRIBUTES, *carried
     )
     ordering = [F.col(c).asc_nulls_first() for c in ["order_date", "order_item_id", *CUSTOMER_ATTRIBUTES]]
-    numbered = runs(dated, "customer_id", ordering, _day("order_date"), CUSTOMER_ATTRIBUTES)
+    return runs(dated, "customer_id", ordering, _day("order_date"), CUSTOMER_ATTRIBUTES)
+
+
+def customer_versions(numbered: DataFrame) -> DataFrame:
+    """One row per run of ``customer_runs``, with its validity interval."""
     versions = numbered.groupBy("customer_id", "version").agg(
         *[F.first(c, ignorenulls=False).alias(c) for c in CUSTOMER_ATTRIBUTES],
         F.min("order_date").alias("valid_from"),
@@ -61,14 +65,24 @@ def customer_history_scd2(staged: DataFrame) -> DataFrame:
     )
 
 
-def product_price_history(staged: DataFrame) -> DataFrame:
-    """Versions of each product's catalog price with validity intervals and
-    the number of lines in each run."""
+def customer_history_scd2(staged: DataFrame) -> DataFrame:
+    """Type 2 history of each customer's attributes: one row per maximal run
+    of lines with equal attributes, with its validity interval."""
+    return customer_versions(customer_runs(staged))
+
+
+def price_runs(staged: DataFrame, *carried: str) -> DataFrame:
+    """Lines with a product and an order date, numbered by ``version``: a product's
+    maximal runs of lines with one catalog price, from 1. ``carried`` columns stay."""
     dated = staged.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull()).select(
-        "product_id", "order_date", "order_item_id", "product_price"
+        "product_id", "order_date", "order_item_id", "product_price", *carried
     )
     ordering = [F.col(c).asc_nulls_first() for c in ["order_date", "order_item_id", "product_price"]]
-    numbered = runs(dated, "product_id", ordering, _day("order_date"), ["product_price"])
+    return runs(dated, "product_id", ordering, _day("order_date"), ["product_price"])
+
+
+def price_versions(numbered: DataFrame) -> DataFrame:
+    """One row per run of ``price_runs``, with its validity interval and lines."""
     versions = numbered.groupBy("product_id", "version").agg(
         F.first("product_price", ignorenulls=False).alias("product_price"),
         F.min("order_date").alias("valid_from"),
@@ -81,6 +95,12 @@ def product_price_history(staged: DataFrame) -> DataFrame:
     )
 
 
+def product_price_history(staged: DataFrame) -> DataFrame:
+    """Versions of each product's catalog price with validity intervals and
+    the number of lines in each run."""
+    return price_versions(price_runs(staged))
+
+
 def customer_order_gaps(orders: DataFrame) -> DataFrame:
     """For each customer's order, the previous order's time and the whole
     calendar days since it."""

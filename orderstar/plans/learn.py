@@ -52,12 +52,12 @@ def _order_time_features(staged: DataFrame) -> DataFrame:
 def _encoder(categories: list[str], numbers: list[str]) -> list:
     """Index and one-hot encode categories (NULL and unseen values get their
     own slot) and assemble them with numbers (NULL as 0)."""
-    stages = []
-    for c in categories:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in categories] + numbers, outputCol="features"))
-    return stages
+    indexed, encoded = [f"{c}_ix" for c in categories], [f"{c}_oh" for c in categories]
+    return [
+        StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=encoded + numbers, outputCol="features"),
+    ]
 
 
 def _fill_numbers(df: DataFrame, numbers: list[str]) -> DataFrame:

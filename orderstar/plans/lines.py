@@ -6,6 +6,8 @@ each line) -> quarantined | valid (date texts well formed) -> staged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from orderstar.functions.dates import (
     date_text_is_malformed,
     date_text_is_malformed_sql,
     parse_date_text_sql,
+    read_date_text_sql,
 )
 from orderstar.operators.latest import keep_newest_version
 from orderstar.schema import STAGED_FROM_LANDED
@@ -64,13 +67,13 @@ def valid_lines(current: DataFrame) -> DataFrame:
     return current.where(malformed_reason().isNull())
 
 
-def staging_select_sql() -> list[str]:
+def staging_select_sql(read_date: Callable[[str], str] = parse_date_text_sql) -> list[str]:
     """The staging projection as SQL select items, shared by the DataFrame
-    path and the stored staging view."""
+    path and the stored staging view. ``read_date`` gives the SQL that reads a date text."""
     items = []
     for staged, landed in STAGED_FROM_LANDED:
         if staged in ("order_date", "shipping_date"):
-            items.append(f"{parse_date_text_sql(landed)} AS {staged}")
+            items.append(f"{read_date(landed)} AS {staged}")
         else:
             items.append(f"{landed} AS {staged}")
     return items
@@ -90,3 +93,18 @@ def stage_order_lines(valid: DataFrame) -> DataFrame:
     Nothing is trimmed, filtered or deduplicated: one staged row per valid row.
     """
     return valid.selectExpr(*staging_select_sql())
+
+
+def reread_dates(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines with what their date texts say in any readable form:
+    ``order_date``, ``shipping_date``, and ``recovered``, true when neither text is
+    unreadable. A NULL text is not unreadable."""
+    readable = lambda text, date: F.col(text).isNull() | F.col(date).isNotNull()
+    return quarantined.select(
+        "*", F.expr(read_date_text_sql("order_date_text")).alias("order_date"), F.expr(read_date_text_sql("shipping_date_text")).alias("shipping_date")
+    ).withColumn("recovered", readable("order_date_text", "order_date") & readable("shipping_date_text", "shipping_date"))
+
+
+def stage_recovered_lines(reread: DataFrame) -> DataFrame:
+    """Staged rows of the recovered lines, with the dates that were read."""
+    return reread.where("recovered").drop("order_date", "shipping_date").selectExpr(*staging_select_sql(read_date_text_sql))

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import month_start
 from orderstar.operators.latest import keep_newest_version
-from orderstar.plans import delivery, lines, quality, star
+from orderstar.plans import delivery, history, lines, places, quality, star
 from orderstar.schema import LANDED_COLUMNS, STAR_TABLES
+from orderstar.session import stored
 from orderstar.sources import catalog
 
 
@@ -249,6 +250,52 @@ def publish_checked_star(wh: Warehouse, tables: Mapping[str, DataFrame], rules:
     return wh.table(spark, "marts", "rows_set_aside")
 
 
+def recover_quarantined_lines(wh: Warehouse, current: DataFrame) -> DataFrame:
+    """Publish the star over the valid lines and those quarantined ones whose dates
+    are merely written in another format; the others stay quarantined.
+
+    Returns what became of every quarantined line. All tables are replaced from the
+    current lines together, so a rerun recovers no line twice."""
+    spark = current.sparkSession
+    reread = wh.write(lines.reread_dates(lines.quarantine_bad_lines(current)), "current", "reread_lines")
+    rows = reread.read(spark)
+    staged = wh.write(lines.stage_order_lines(lines.valid_lines(current)).unionByName(lines.stage_recovered_lines(rows)), "staging", STAGED_LINES)
+    held = rows.where(~F.col("recovered")).drop("order_date", "shipping_date", "recovered")
+    written = write_star(wh, star.build_star(staged.read(spark)), alongside={("current", "quarantined_lines"): held})
+    wh.announce(spark, [reread, staged, *written.versions])
+    return rows.select("order_item_id", "order_date", "shipping_date", "recovered")
+
+
+def publish_places(wh: Warehouse, staged: DataFrame) -> DataFrame:
+    """Publish the geography dimension with one row per real place, and the fact that
+    points at it; returns the dimension. ``staged`` is read twice."""
+    spark = staged.sparkSession
+    spelled = stored(places.spellings(staged), "spellings")
+    wh.announce(spark, wh.write_all({("marts", "dim_geography"): places.dim_place(spelled), ("marts", "fact_order_items"): places.fact_by_place(staged, spelled)}))
+    return wh.table(spark, "marts", "dim_geography")
+
+
+def publish_history(wh: Warehouse, staged: DataFrame) -> DataFrame:
+    """Publish customers and product prices as versions, and the fact with the
+    versions that each line was ordered under; returns the fact.
+
+    A line without a date, customer or product has no version of it."""
+    spark = staged.sparkSession
+    numbered = stored(staged.withColumn("line", F.monotonically_increasing_id()), "numbered-lines")
+    customers = stored(history.customer_runs(numbered, "line"), "customer-runs")
+    prices = stored(history.price_runs(numbered, "line"), "price-runs")
+    versions = ["customer_version", "product_version"]
+    for runs, name in zip((customers, prices), versions):
+        numbered = numbered.join(runs.select("line", F.col("version").cast("bigint").alias(name)), "line", "left")
+    written = wh.write_all({
+        ("marts", "customer_history"): history.customer_versions(customers),
+        ("marts", "product_price_history"): history.price_versions(prices),
+        ("marts", "fact_order_items"): star.fact_order_items(numbered, versions),
+    })
+    wh.announce(spark, written)
+    return wh.table(spark, "marts", "fact_order_items")
+
+
 def publish_reporting_tables(wh: Warehouse, staged: DataFrame) -> None:
     """Publish the staged lines and the star built from them, all together."""
     spark = staged.sparkSession

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, duckdb_result
 
 # Coordinates are rounded to 4 decimals and either neighbour of a half-way
 # mean is acceptable; DuckDB averages decimals as doubles.
-ABS_TOL = {"dim_geography": 1.01e-4}
+ABS_TOL = {"dim_geography": 1.01e-4, "conformed_geography": 1.01e-4}
 
 
 def _job(name):
