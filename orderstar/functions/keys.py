@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,3 +22,10 @@ def surrogate_key(*parts: Column) -> Column:
             pieces.append(F.lit("-"))
         pieces.append(part)
     return F.md5(F.concat(*pieces))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """Two 64-bit hashes of the columns' values, to compare wide rows without moving
+    them. NULLs are marked, since a hash alone passes over them."""
+    marked = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
+    return F.struct(F.xxhash64(*marked).alias("a"), F.xxhash64(F.lit(1), *marked).alias("b"))

@@ -9,9 +9,12 @@ fresh sub-folder per run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.plans import approx, backfill, delivery, history, landed, learn, lines, quality, refresh, sales, star, warehouse
+from orderstar.functions.dates import wall_clock
+from orderstar.plans import approx, backfill, delivery, history, incremental, landed, learn, lines, quality, refresh, sales, star, warehouse
 from orderstar.schema import STAR_TABLES
 from orderstar.session import fresh_dir, fresh_name, stored
 from orderstar.sources import catalog, extract_csv, landing, tables
@@ -249,6 +252,18 @@ def build_star(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.build_star(wh, tables.order_lines(spark, folder), tables.landings(spark, folder))
 
 
+def incremental_star_refresh(spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2018, 1, 1)) -> DataFrame:
+    """Publish the star of the landings before ``since``, bring it up to date with the
+    others, and report what changed in each table."""
+    wh = fresh_warehouse(spark, "incremental")
+    order_lines, landings = tables.order_lines(spark, folder), tables.landings(spark, folder)
+    is_new = landings.landed_at >= wall_clock(since)
+    warehouse.build_star(wh, order_lines, landings.where(~is_new))
+    before = warehouse.read_star(wh, spark)
+    incremental.apply_landings(wh, lines.counted_lines(order_lines, landings.where(is_new)))
+    return incremental.changes(before, warehouse.read_star(wh, spark))
+
+
 def load_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Load the newest complete landing as the raw table and return its rows."""
     wh = fresh_warehouse(spark, "raw")
