@@ -34,7 +34,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, that with the smallest id."""
+    """Keeps one document of each group of near duplicates, that with the smallest id.
+
+    Ids tell documents apart: rows that repeat the kept id stay, and so do rows without one."""
     groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
     copies = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
