@@ -16,8 +16,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.fpm import FPGrowth
@@ -30,6 +30,7 @@ from orderstar.functions.dates import wall_clock
 from orderstar.plans.history import order_summary
 from orderstar.plans.star import fact_order_items
 from orderstar.schema import DESTINATION_COLUMNS
+from orderstar.session import fresh_dir
 
 CUTOFF = dt.datetime(2017, 10, 1)
 VALIDATION_DAYS = 90
@@ -84,9 +85,16 @@ def _probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def _classifier(train: DataFrame, categories: list[str], numbers: list[str], label: str):
-    model = LogisticRegression(featuresCol="features", labelCol=label, regParam=0.01, maxIter=50)
-    return Pipeline(stages=[*_encoder(categories, numbers), model]).fit(train)
+def _classifier(train: DataFrame, categories: list[str], numbers: list[str], label: str) -> PipelineModel:
+    """A logistic regression over encoded attributes, read back from where it is saved.
+
+    A freshly fitted one keeps a training summary that holds the session. Tasks can't
+    receive that once the session has observed metrics, as publishing a table does."""
+    regression = LogisticRegression(featuresCol="features", labelCol=label, regParam=0.01, maxIter=50)
+    *encoders, fitted = Pipeline(stages=[*_encoder(categories, numbers), regression]).fit(train).stages
+    path = fresh_dir(train.sparkSession, "regression")
+    fitted.save(path)
+    return PipelineModel([*encoders, LogisticRegressionModel.load(path)])
 
 
 def _choose(model_loss: float | None, rule_loss: float | None) -> bool:

@@ -9,6 +9,8 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from orderstar import jobs
 from orderstar.plans import learn
@@ -77,6 +79,14 @@ def test_fraud_classifier_beats_overall_rate(staged):
     assert _log_loss(got.p_fraud, got.label) <= _log_loss(np.full(len(test), train.label.mean()), test.label) + 0.002
 
 
+@pytest.mark.parametrize("classify", [learn.late_delivery_classifier, learn.fraud_classifier])
+def test_classifiers_work_after_metrics_were_observed(spark, staged, classify):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert classify(staged).count() > 0
+
+
 def test_weekly_forecast_against_moving_average(staged, lines):
     data = lines[lines.order_date.notna() & lines.category_id.notna() & lines.quantity.notna()].copy()
     data["week"] = (data.order_date - pd.to_timedelta(data.order_date.dt.weekday, unit="D")).dt.normalize()
