@@ -10,12 +10,16 @@ none is skipped; a folder without an entry is never read.
 
 Several landings may be applied in one step: because the newest snapshot of
 each line wins, applying a batch in one go gives the same table as applying
-its snapshots one by one, at a fraction of the write cost.
+its snapshots one by one, at a fraction of the write cost. A long backlog is
+applied in steps that grow with the table, each with at least ``GROWTH`` times the rows
+that were applied before it, so all steps together write little more than what landed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +32,8 @@ from orderstar.sources.landing import path_exists
 LOG_SCHEMA = "step bigint, folder string, width bigint, landings array<struct<snapshot:string,lines:bigint>>, ranges array<bigint>"
 #: The range of lines without an id.
 NO_ID = -(2**63)
+#: Least rows of a step in a backlog, for each row applied before it.
+GROWTH = 3
 
 
 def _log_path(wh: Warehouse) -> str:
@@ -84,9 +90,11 @@ def apply_landings(wh: Warehouse, batch: DataFrame, sizes: dict[str, int], ids_p
     touched = sorted(row.n for row in batch.select(id_range(width).alias("n")).distinct().collect())
     held = range_folders(log)
     before = _read_ranges(spark, [folder for n in touched if n != NO_ID for folder in held.get(n, [])])
-    merged = apply_snapshots(before, batch.select(*LANDED_COLUMNS)).withColumn("id_range", id_range(width))
+    merged = apply_snapshots(before, batch.where("order_item_id IS NOT NULL"), in_key_order=True)
+    # Every line without an id stays, so these need not meet.
+    rows = merged.unionByName(batch.select(*LANDED_COLUMNS).where("order_item_id IS NULL").hint("rebalance"))
     folder = wh.path("backfill", f"current/{uuid.uuid4().hex}")
-    merged.hint("rebalance", "id_range").write.partitionBy("id_range").parquet(folder)
+    rows.withColumn("id_range", id_range(width)).write.partitionBy("id_range").parquet(folder)
     step = (len(log) + 1, folder, width, sorted(sizes.items()), touched)
     spark.createDataFrame([step], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(wh))
     return [f"{folder}/id_range={n}" for n in touched]
@@ -102,7 +110,8 @@ def resume_snapshot_backfill(
 ) -> DataFrame:
     """Apply every complete, non-empty landing not yet applied, in name order.
 
-    ``max_steps`` stops early (as an interrupted run would); calling again
+    A step takes ``snapshots_per_step`` landings, and more while it holds less than
+    ``GROWTH`` times the rows applied before. ``max_steps`` stops early (as an interrupted run would); calling again
     resumes after the last committed step. Returns the applied log.
     """
     spark = order_lines.sparkSession
@@ -110,11 +119,21 @@ def resume_snapshot_backfill(
     # One row per landing (a day's extract), not per line: bounded by the
     # landing calendar.
     sizes = {r["snapshot"]: r["n"] for r in counted.groupBy("snapshot").agg(F.count(F.lit(1)).alias("n")).collect()}
-    done = {landing.snapshot for step in _read_log(spark, wh) for landing in step.landings}
-    remaining = sorted(name for name in sizes if name not in done)
-    for step, start in enumerate(range(0, len(remaining), snapshots_per_step)):
-        if max_steps is not None and step >= max_steps:
-            break
-        chunk = remaining[start : start + snapshots_per_step]
-        apply_landings(wh, counted.where(F.col("snapshot").isin(chunk)), {name: sizes[name] for name in chunk}, ids_per_range)
+    done = {landing.snapshot: landing.lines for step in _read_log(spark, wh) for landing in step.landings}
+    remaining = {name: sizes[name] for name in sorted(sizes) if name not in done}
+    for chunk in islice(growing_steps(remaining, sum(done.values()), snapshots_per_step), max_steps):
+        apply_landings(wh, counted.where(F.col("snapshot").isin(list(chunk))), chunk, ids_per_range)
     return applied_log(spark, wh)
+
+
+def growing_steps(sizes: dict[str, int], applied: int, least: int) -> Iterator[dict[str, int]]:
+    """Cuts landings, given with their rows, into steps of at least ``least`` landings
+    and ``GROWTH`` times the rows that were ``applied`` before the step."""
+    step: dict[str, int] = {}
+    for name, rows in sizes.items():
+        step[name] = rows
+        if len(step) >= least and sum(step.values()) >= GROWTH * applied:
+            yield step
+            applied, step = applied + sum(step.values()), {}
+    if step:
+        yield step

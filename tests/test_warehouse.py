@@ -42,6 +42,16 @@ def test_backfill_resumes_where_it_stopped(spark, folder):
     assert _rows(backfill.current_table(spark, stopped)) == merged
 
 
+def test_backlog_is_applied_in_growing_steps(spark, folder):
+    order_lines, landings = tables.order_lines(spark, folder), tables.landings(spark, folder)
+    wh = _wh(spark, "backlog")
+    applied = backfill.resume_snapshot_backfill(wh, order_lines, landings, snapshots_per_step=10)
+    steps = [sum(landing.lines for landing in step.landings) for step in backfill._read_log(spark, wh)]
+    assert sum(steps) == lines.counted_lines(order_lines, landings).count() and applied.count() > 100
+    assert all(rows >= 3 * sum(steps[:i]) for i, rows in enumerate(steps[:-1]))
+    assert _rows(backfill.current_table(spark, wh)) == _rows(lines.current_lines(order_lines, landings))
+
+
 def test_rerun_writes_identical_star(spark, folder):
     order_lines, landings = tables.order_lines(spark, folder), tables.landings(spark, folder)
     wh = _wh(spark, "rerun")
