@@ -14,10 +14,12 @@ spread evenly however large a key is.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from orderstar.session import checkpointed
+
+from orderstar.functions.keys import row_digest
 
 
 def _running(
@@ -88,17 +90,22 @@ def runs(
 ) -> DataFrame:
     """Numbers maximal runs of consecutive rows with equal ``attributes``
     (NULLs equal) within each key, from 1. Returning to an earlier value
-    starts a new run."""
-    # Positions feed a self-join; checkpointing them to the shared folder
-    # keeps the input's lineage from being evaluated twice.
-    positioned = checkpointed(position_in_sequence(df, [key], ordering, bucket, "_position"))
-    with_prev = with_previous(positioned, [key], "_position", attributes, "_prev_")
-    same = F.lit(True)
-    for a in attributes:
-        same = same & F.col(a).eqNullSafe(F.col("_prev_" + a))
-    starts = with_prev.withColumn("_starts", (~F.col("_prev_exists") | ~same).cast("int"))
-    numbered = running_total(starts, [key], [F.col("_position")], bucket, F.col("_starts"), name)
-    return numbered.drop("_position", "_prev_exists", "_starts", *["_prev_" + a for a in attributes])
+    starts a new run. Rows tied in ``ordering`` must have equal attributes."""
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*ordering)
+    # Saying here that every row has a bucket lets both uses of the rows share one shuffle.
+    rows = df.withColumn("_bucket", bucket).where("_bucket IS NOT NULL").withColumn("_at", F.row_number().over(in_bucket))
+    same = [F.col(a).eqNullSafe(F.lag(a).over(in_bucket)) for a in attributes]
+    rows = rows.withColumn("_changed", ((F.col("_at") > 1) & ~reduce(Column.__and__, same)).cast("bigint"))
+    rows = rows.withColumn("_changes", F.sum("_changed").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    # Only digests of a bucket's first and last values travel to its neighbours.
+    values = row_digest(attributes)
+    ends = rows.groupBy(key, "_bucket").agg(F.min_by(values, "_at").alias("_first"), F.max_by(values, "_at").alias("_last"), F.max("_changes").alias("_n"))
+    in_key = Window.partitionBy(key).orderBy("_bucket")
+    starts = F.coalesce((F.col("_first") != F.lag("_last").over(in_key)).cast("bigint"), F.lit(1))
+    counted = ends.withColumn("_before", starts + F.lag("_n", 1, 0).over(in_key))
+    offsets = counted.select(key, "_bucket", F.sum("_before").over(in_key.rowsBetween(Window.unboundedPreceding, 0)).alias("_offset"))
+    numbered = rows.join(offsets, [key, "_bucket"]).withColumn(name, F.col("_offset") + F.col("_changes"))
+    return numbered.drop("_bucket", "_at", "_changed", "_changes", "_offset")
 
 
 def with_next_start(versions: DataFrame, key: str, version: str, start: str, name: str) -> DataFrame:

@@ -46,7 +46,7 @@ def customer_runs(staged: DataFrame, *carried: str) -> DataFrame:
     dated = staged.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
         "customer_id", "order_date", "order_item_id", *CUSTOMER_ATTRIBUTES, *carried
     )
-    ordering = [F.col(c).asc_nulls_first() for c in ["order_date", "order_item_id", *CUSTOMER_ATTRIBUTES]]
+    ordering = [F.col(c).asc_nulls_first() for c in ["order_date", "order_item_id", *CUSTOMER_ATTRIBUTES, *carried]]
     return runs(dated, "customer_id", ordering, _day("order_date"), CUSTOMER_ATTRIBUTES)
 
 
@@ -77,7 +77,7 @@ def price_runs(staged: DataFrame, *carried: str) -> DataFrame:
     dated = staged.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull()).select(
         "product_id", "order_date", "order_item_id", "product_price", *carried
     )
-    ordering = [F.col(c).asc_nulls_first() for c in ["order_date", "order_item_id", "product_price"]]
+    ordering = [F.col(c).asc_nulls_first() for c in ["order_date", "order_item_id", "product_price", *carried]]
     return runs(dated, "product_id", ordering, _day("order_date"), ["product_price"])
 
 
