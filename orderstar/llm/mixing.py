@@ -17,7 +17,7 @@ size and sends the parts that it touched, and the sums go back to every task.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,7 @@ from orderstar.session import stored
 
 #: Bytes of context of each predictor.
 ORDERS = (2, 4, 6)
+GAP = max(ORDERS)
 #: Places in a predictor's table are 2 to this power.
 TABLE_BITS = 22
 SHARDS = 16
@@ -42,8 +43,8 @@ END = 256
 FREQUENT = b" enthairosd\xc3ulcm.gpbf,wyv\xa9kzT\nEAxqOISH\xa8\xb3\xbcjNRDL10%&*!$|#\xa42"
 #: Choices of each text that are laid out at a time, and bytes of text that are spelled at a time, about.
 STRETCH, SLICE_BYTES = 128, 1 << 16
-#: Bytes of text that are scored side by side: the more texts, the less the steps of the longest weigh.
-SCORED_BYTES = 8 << 20
+#: Bytes of text that are scored side by side: the more texts, the less each step costs. Their choices take some 20 times as much memory.
+SCORED_BYTES = 4 << 20
 #: Weights to start from, by the number of longer contexts that training has seen, and the rate of refinement.
 WEIGHTS = np.array([[1.0, 0.0, 0.0], [0.2, 0.8, 0.0], [0.15, 0.5, 0.5]], np.float32)
 #: Choices of a text between two refinements of its weights.
@@ -78,13 +79,12 @@ def code_tree() -> Code:
     node, bit = np.array([choice for p in paths for choice in p]).T
     # Spread over all bits, a node's number sets the places of its context apart.
     start = np.cumsum(length) - length
-    return Code((node + 1).astype(np.uint32) * MULTIPLIER, bit.astype(np.int8), start.astype(np.int32), length.astype(np.int32))
+    return Code((node + 1).astype(np.uint32) * MULTIPLIER, bit.astype(np.int8), start, length)
 
 
 class Choices(NamedTuple):
     bit: np.ndarray
     places: list[np.ndarray]  # by predictor, the place of each choice in its table
-    starts: np.ndarray  # the choices of text i are starts[i]:starts[i + 1]
     count: np.ndarray  # by byte, the number of its choices
 
 
@@ -96,42 +96,50 @@ def all_bytes(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[1]]
 
 
-def histories(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte and end mark of all texts, itself and the bytes before it in its
-    text, packed into one number; and where each text starts among them."""
+def symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and end marks of all texts, each greater by one, with a gap of zeros
+    as long as the longest context before each text; and where each text's gap starts."""
     lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    stops = np.cumsum(lengths + 1)
-    symbols = np.full(stops[-1] if len(stops) else 0, END, np.uint64)
-    inner = np.ones(len(symbols), bool)
-    inner[stops - 1] = False
-    symbols[inner] = all_bytes(texts)
-    position = np.arange(len(symbols)) - np.repeat(stops - lengths - 1, lengths + 1)
-    packed, next_ones = symbols.copy(), symbols + np.uint64(1)
-    for back in range(1, max(ORDERS) + 1):
-        earlier = next_ones[:-back] << np.uint64(FIELD * back)
-        packed[back:] |= np.where(position[back:] >= back, earlier, np.uint64(0))
-    return packed, np.concatenate(([0], stops))
-
-
-def choices(packed: np.ndarray, starts: np.ndarray, code: Code) -> Choices:
-    """The choices that spell each of the packed bytes after what came before it."""
-    field = lambda back: ((packed >> np.uint64(FIELD * back)) & np.uint64(2**FIELD - 1)).astype(np.uint32)
-    symbols = field(0)
-    count = code.length[symbols]
-    ends = np.cumsum(count, dtype=np.int32)
-    node_at = np.repeat(code.start[symbols] - ends + count, count)
-    node_at += np.arange(len(node_at), dtype=np.int32)
-    node = code.node[node_at]
-    places, context = [], np.zeros(len(symbols), np.uint32)
-    for back in range(1, max(ORDERS) + 1):
-        context = (context + field(back)) * MULTIPLIER
+    starts = np.concatenate(([0], np.cumsum(lengths + 1 + GAP)))
+    found = np.zeros(starts[-1], np.uint32)
+    inner = np.ones(len(found), bool)
+    inner[starts[:-1, None] + np.arange(GAP)] = False
+    inner[starts[1:] - 1] = False
+    found[inner] = all_bytes(texts)
+    found += inner
+    found[starts[1:] - 1] = END + 1
+    return found, starts
+
+
+def histories(texts: pa.Array) -> np.ndarray:
+    """Each byte and end mark of all texts and the bytes before it in its text, packed into one number."""
+    found = symbols(texts)[0].astype(np.uint64)
+    packed = found[GAP:].copy()
+    for back in range(1, GAP + 1):
+        packed |= found[GAP - back : -back] << np.uint64(FIELD * back)
+    return packed[found[GAP:] > 0]
+
+
+def choices(field: Callable[[int], np.ndarray], code: Code) -> Choices:
+    """The choices that spell each of the bytes ``field(0)`` after ``field(1)``, the
+    bytes just before them, and so on. All are greater by one; a zero has no choices."""
+    now = field(0)
+    count = np.append(0, code.length).take(now)
+    ends = np.cumsum(count)
+    node_at = np.repeat(np.append(0, code.start).take(now) - ends + count, count)
+    node_at += np.arange(len(node_at))
+    node = code.node.take(node_at)
+    places, context = [], np.zeros(len(now), np.uint32)
+    for back in range(1, GAP + 1):
+        context += field(back)
+        context *= MULTIPLIER
         context ^= context >> np.uint32(15)
         if back in ORDERS:
             place = np.repeat(context * MULTIPLIER, count)
             place += node
             place >>= np.uint32(32 - TABLE_BITS)
             places.append(place)
-    return Choices(code.bit[node_at], places, np.concatenate(([0], ends))[starts], count)
+    return Choices(code.bit.take(node_at), places, count)
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -151,8 +159,8 @@ def learn(texts: DataFrame) -> np.ndarray:
         counts = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
         for batch in pieces(batches):
             # Bytes repeat with what came before them, so each case is spelled once.
-            packed, times = np.unique(histories(text_of(batch))[0], return_counts=True)
-            found = choices(packed, np.array([0]), code)
+            packed, times = np.unique(histories(text_of(batch)), return_counts=True)
+            found = choices(lambda back: ((packed >> np.uint64(FIELD * back)) & np.uint64(2**FIELD - 1)).astype(np.uint32), code)
             times = np.repeat(times.astype(np.uint32), found.count)
             for i, place in enumerate(found.places):
                 place <<= np.uint32(1)
@@ -187,19 +195,30 @@ def learn(texts: DataFrame) -> np.ndarray:
 def looked_up(texts: pa.Array, code: Code, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every choice of all texts four bytes in one number: the log odds of each
     predictor, then the gate and the answer; and the number of choices of each text."""
-    found = choices(*histories(texts), code)
-    odds = np.empty((len(found.bit), 4), np.uint8)
-    for i, (table, place) in enumerate(zip(tables, found.places)):
-        odds[:, i] = table.view(np.uint8).take(place.view(np.int32))
-    odds[:, 3] = found.bit
-    for i in range(1, len(ORDERS)):
-        odds[:, 3] += np.uint8(2) * (odds[:, i] != UNSEEN % 256)
-    return odds.view(np.uint32)[:, 0], np.diff(found.starts)
+    runs = list(halves(texts))
+    times = sum((np.bincount(all_bytes(texts.slice(i, n)), minlength=END) for i, n in runs), np.zeros(END, np.int64))
+    # All choices have their place from the start: a copy of them would take as much memory again.
+    odds = np.empty((times @ code.length[:END] + len(texts) * code.length[END], 4), np.uint8)
+    length, done = [], 0
+    for i, n in runs:
+        found, starts = symbols(texts.slice(i, n))
+        spelled = choices(lambda back: found[GAP - back : len(found) - back], code)
+        part = odds[done : done + len(spelled.bit)]
+        last = spelled.bit.view(np.uint8)
+        for k, (table, place) in enumerate(zip(tables, spelled.places)):
+            value = table.take(place.view(np.int32))
+            part[:, k] = value.view(np.uint8)
+            if k:
+                last += (value != UNSEEN).view(np.uint8) << 1
+        part[:, 3] = last
+        length.append(np.add.reduceat(spelled.count, starts[:-1]))
+        done += len(part)
+    return odds.view(np.uint32)[:, 0], np.concatenate(length)
 
 
 def log_probability(texts: pa.Array, code: Code, tables: np.ndarray) -> np.ndarray:
     """log10 of the probability of each text with its end."""
-    odds, length = map(np.concatenate, zip(*(looked_up(texts.slice(i, n), code, tables) for i, n in halves(texts))))
+    odds, length = looked_up(texts, code, tables)
     start = np.cumsum(length, dtype=np.int64) - length
     # The longest first, so that the texts that go on are always the first ones.
     order = np.argsort(-length, kind="stable")
@@ -285,8 +304,7 @@ def score(docs: DataFrame, held_out: str, id_column: str = "doc_id", text: str =
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
     model = docs.sparkSession.sparkContext.broadcast((code_tree(), learn(training), *frequent_words(counts, sent_words)))
 
-    def compute(texts: pa.Array) -> list:
-        code, tables, known, known_counts = model.value
+    def by_words(texts: pa.Array, known: np.ndarray, known_counts: np.ndarray) -> list:
         words = split_words(pc.ascii_lower(texts))
         stops = words.starts[1:] + np.arange(1, len(texts) + 1)
         tokens = np.full(stops[-1], END_OF_TEXT)
@@ -300,11 +318,16 @@ def score(docs: DataFrame, held_out: str, id_column: str = "doc_id", text: str =
         count = np.where(found, known_counts[at], 0) if len(known) else np.zeros(len(distinct), np.int64)
         found, count = found[back], count[back]
         unsure = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(~found)))[starts], pa.int32()), pa.array(tokens[~found]))
-        return [np.diff(starts), per_text(found, starts), per_sum(np.log10(count + 1), starts), unsure, log_probability(texts, code, tables), pc.binary_length(texts)]
+        return [np.diff(starts), per_text(found, starts), per_sum(np.log10(count + 1), starts), unsure]
+
+    def compute(texts: pa.Array) -> list:
+        code, tables, *known = model.value
+        # The words are gone from memory before the choices, which take the most, are laid out.
+        return [*by_words(texts, *known), log_probability(texts, code, tables), pc.binary_length(texts)]
 
     results = "n_tokens long, known long, seen double, unsure array<long>, score double, bytes long"
     rows = docs.select(F.col(id_column), F.col(held_out).alias("held_out"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
-    scored = stored(with_results(rows, compute, results, "text", (id_column, "held_out", "row"), SCORED_BYTES), "text-scores")
+    scored = stored(with_results(rows, compute, results, "text", (id_column, "held_out", "row"), SCORED_BYTES, by_length=True), "text-scores")
     joined = scored.select("row", F.explode("unsure").alias("word")).groupBy("row", "word").agg(F.count("word").alias("n")).join(counts, "word")
     rest = joined.groupBy("row").agg(F.sum("n").alias("more_known"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("more_seen"))
     added = lambda name, more: F.col(name) + F.coalesce(F.col(more), F.lit(0))

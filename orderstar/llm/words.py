@@ -52,15 +52,19 @@ def per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: int = -1, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about ``size`` bytes of text each, at least one row."""
+def pieces(batches: Iterable[pa.RecordBatch], column: int = -1, size: int = PIECE_BYTES, by_length: bool = False) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``size`` bytes of text each, at least one row.
+
+    With ``by_length``, the rows of a batch come longest text first, so that texts of
+    about the same length share a slice."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths, dtype=np.int64) // size
+        order = np.argsort(-lengths.astype(np.int64), kind="stable") if by_length else None
+        part = np.cumsum(lengths if order is None else lengths[order], dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
-                yield batch.slice(start, end - start)
+                yield batch.slice(start, end - start) if order is None else batch.take(pa.array(order[start:end]))
 
 
 def text_of(batch: pa.RecordBatch, column: int = -1) -> pa.Array:
@@ -75,9 +79,10 @@ def with_results(
     text: str | Column = "text",
     carry: Sequence[str] = ("doc_id",),
     size: int = PIECE_BYTES,
+    by_length: bool = False,
 ) -> DataFrame:
     """The columns ``carry`` of ``docs`` beside what ``compute`` gives for each text,
-    about ``size`` bytes of text at a time.
+    about ``size`` bytes of text at a time, with ``by_length`` texts of about the same length.
 
     ``results`` declares the new columns (DDL). A carried column with the name of
     a result gives way to it; all other columns of ``docs`` are left out."""
@@ -87,7 +92,7 @@ def with_results(
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, size=size):
+        for batch in pieces(batches, size=size, by_length=by_length):
             new = compute(text_of(batch))
             columns = [*batch.columns[:-1], *(pa.array(column) if isinstance(column, np.ndarray) else column for column in new)]
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)

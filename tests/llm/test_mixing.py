@@ -1,5 +1,6 @@
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from orderstar.llm import mixing
+from orderstar.llm.words import pieces
 from tests.llm.texts import ODD, frame, prose
 
 
@@ -29,6 +31,27 @@ def test_weights_are_refined_through_the_whole_text(monkeypatch):
     assert np.allclose(scores[0], scores[2], rtol=1e-5) and np.allclose(scores[1], scores[2], rtol=1e-5)
 
 
+def test_choices_are_held_in_memory_once(monkeypatch):
+    monkeypatch.setattr(mixing, "SLICE_BYTES", 1 << 12)
+    tables = np.zeros((len(mixing.ORDERS), 1 << mixing.TABLE_BITS), np.int8)
+    texts, code = pa.array([prose(i, 300) for i in range(20)] * 20), mixing.code_tree()
+    n_choices = sum(int(code.length[[*text.encode(), mixing.END]].sum()) for text in texts.to_pylist())
+    tracemalloc.start()
+    try:
+        mixing.log_probability(texts, code, tables)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 1.5 * 4 * n_choices
+
+
+def test_slices_by_length_hold_every_row_once_and_the_longest_first():
+    texts = ["ab", None, "abcdef", "", "abcd", "abc", "abcdefgh"]
+    batch = pa.RecordBatch.from_pydict({"row": range(len(texts)), "text": texts})
+    slices = [piece["row"].to_pylist() for piece in pieces([batch], size=8, by_length=True)]
+    assert sum(slices, []) == [6, 2, 4, 5, 0, 1, 3] and len(slices) > 1
+
+
 @pytest.mark.parametrize("sent", [10, 1_000_000])
 def test_base_score_equals_a_plain_count_and_held_out_text_is_predicted(spark, sent):
     texts = [*ODD, *(prose(i, 200) for i in range(60)), "unheard-of words only"]
