incremental_star_refresh: merge only the lines that landed again

Symptom: Applying a few new landings shuffled and sorted the whole current line table, and searched it again for the changed lines, for each dimension's changed keys and for malformed dates.
Evidence: Over 1,050,000 landed rows, 40,441 of them new, the job shuffled 831 MB and read 25.6 million rows; the merge alone moved 347 MB to replace under 5% of the lines.
Fix: Only current lines whose ids landed again go through the merge; facts, customers and quarantined lines of other ids are copied as they are. Product, geography, shipping and date rows, few and mostly touched by any landing, are built in one pass each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2687 -> 2048 s, shuffle 8.26 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 10.93 -> 8.44 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 13542 -> 8184 s, shuffle 52.97 -> 30.40 GB, spill 31.59 -> 13.28 GB, read 65.26 -> 50.82 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2758 -> 2005 s, shuffle 8.22 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 10.84 -> 8.38 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -1,9 +1,9 @@
 """Bringing a published star up to date with new landings.
 
-Only what the new landings touch is derived again: fact rows of their order lines,
-and dimension rows whose keys occur on those lines, before or after. The other rows
-are taken over. Readers see the new tables together, once all are written, so a
-stopped run leaves the old star and can simply be repeated.
+Lines, facts and customers that the new landings don't touch are taken over as they
+are; only the others are derived again. The small dimensions are built anew from the
+current lines. Readers see the new tables together, once all are written, so a stopped
+run leaves the old star and can simply be repeated.
 """
 
 from __future__ import annotations
@@ -41,24 +41,30 @@ def apply_landings(wh: Warehouse, batch: DataFrame) -> None:
     """Update the published current lines and star with the landed rows of some snapshots.
 
     The tables then equal a star built from all landings at once, in whatever portions
-    and however often landings are applied."""
+    and however often landings are applied. Lines without an id count as one id here."""
     spark = batch.sparkSession
     batch = stored(batch, "new-lines")
     old = wh.table(spark, "current", "order_lines")
-    merged = wh.write(apply_snapshots(old, batch), "current", "order_lines")
-    current = merged.read(spark)
+    ids = batch.select(F.col("order_item_id").alias("landed_id")).distinct()
+    landed_again = F.col("order_item_id").eqNullSafe(F.col("landed_id"))
+    # Only lines that landed again compete for the newest version.
+    replaced = stored(old.join(ids, landed_again, "left_semi"), "replaced-lines")
+    renewed = stored(apply_snapshots(replaced, batch), "renewed-lines")
+    # One name per landing: a bounded broadcast.
+    names = F.broadcast(batch.select("snapshot").distinct())
+    updated = lambda rows, fresh: rows.join(ids, landed_again, "left_anti").join(names, "snapshot", "left_anti").select(*fresh.columns).unionByName(fresh)
+    merged = wh.write(updated(old, renewed), "current", "order_lines")
+    quarantined = updated(wh.table(spark, "current", "quarantined_lines"), lines.quarantine_bad_lines(renewed))
     stage = lambda rows: lines.stage_order_lines(lines.valid_lines(rows))
-    ids = batch.where(F.col("order_item_id").isNotNull()).select("order_item_id").distinct()
-    of_batch = lambda rows: rows.join(ids, "order_item_id", "left_semi").select(*batch.columns)
-    without_id = batch.where(F.col("order_item_id").isNull())
-    touched = stored(stage(of_batch(old).unionByName(of_batch(current)).unionByName(without_id)), "touched-lines")
-    published, staged = read_star(wh, spark), stage(current)
-    builders = {"fact_order_items": star.fact_order_items, "dim_customer": star.dim_customer, "dim_product": star.dim_product,
-                "dim_geography": star.dim_geography, "dim_shipping": star.dim_shipping}
-    tables = {name: renew(published[name], staged, touched, KEYS[name], build) for name, build in builders.items()}
-    # A date can lie in either of two columns; all dates are few and quickly observed.
-    tables["dim_date"] = star.dim_date(staged)
-    written = write_star(wh, tables, alongside={("current", "quarantined_lines"): lines.quarantine_bad_lines(current)})
+    published, staged = read_star(wh, spark), stage(merged.read(spark))
+    customers = replaced.select("customer_id").unionByName(renewed.select("customer_id"))
+    # The other dimensions have few rows, most of which occur in any landing: one pass
+    # over the lines costs less than finding the lines of those keys first.
+    tables = star.build_star(staged) | {
+        "fact_order_items": renew(published["fact_order_items"], stage(renewed), batch, KEYS["fact_order_items"], star.fact_order_items),
+        "dim_customer": renew(published["dim_customer"], staged, customers, KEYS["dim_customer"], star.dim_customer),
+    }
+    written = write_star(wh, tables, alongside={("current", "quarantined_lines"): quarantined})
     wh.announce(spark, [merged, *written.versions])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderstar import jobs
 from orderstar.plans import incremental, lines, warehouse
 from orderstar.schema import STAR_TABLES
+from orderstar.session import stored
 from orderstar.sources import tables
 
 
@@ -45,3 +46,28 @@ def test_updates_in_any_portions_equal_a_full_build(spark, data_root, folder):
             len(old.keys() - new.keys()), sum(old[k] != new[k] for k in old.keys() & new.keys()),
         ), name
     assert after["dim_geography"].exceptAll(expected["dim_geography"]).count() == 0
+
+
+def test_only_lines_that_landed_again_are_merged(spark, data_root, monkeypatch):
+    path = os.path.join(data_root, "sf0.001")
+    landings = tables.landings(spark, path)
+    # Made-up damage for the test: lines without an id, and order dates that name no day.
+    order_lines = stored(tables.order_lines(spark, path).withColumns({
+        "order_item_id": F.when(F.crc32(F.col("order_item_id").cast("string")) % 5 > 0, F.col("order_item_id")),
+        "order_date_text": F.when(F.crc32("order_date_text") % 7 > 0, F.col("order_date_text")).otherwise("2/30/2017 0:00"),
+    }), "made-up-lines")
+    cut = sorted(row.snapshot for row in landings.where("complete").join(order_lines, "snapshot", "left_semi").collect())[-5]
+    wh, whole = jobs.fresh_warehouse(spark, "test"), jobs.fresh_warehouse(spark, "test")
+    warehouse.build_star(wh, order_lines, landings.where(F.col("snapshot") < cut))
+    warehouse.build_star(whole, order_lines, landings)
+    batch = lines.counted_lines(order_lines, landings.where(F.col("snapshot") >= cut))
+    contents = lambda wh, layer, name: Counter(map(tuple, wh.table(spark, layer, name).collect()))
+    merge, merged = incremental.apply_snapshots, []
+    monkeypatch.setattr(incremental, "apply_snapshots", lambda old, new: merged.append(old.count()) or merge(old, new))
+    for _ in range(2):  # applied again, it changes nothing
+        old = wh.table(spark, "current", "order_lines")
+        again = old.join(batch.select(F.col("order_item_id").alias("id")).distinct(), F.expr("order_item_id <=> id"), "left_semi").count()
+        incremental.apply_landings(wh, batch)
+        assert merged.pop() == again < old.count() / 2
+        for layer, name in [("current", "order_lines"), ("current", "quarantined_lines"), *(("marts", name) for name in STAR_TABLES)]:
+            assert contents(wh, layer, name) == contents(whole, layer, name), name
