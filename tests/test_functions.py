@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from orderstar.functions.dates import calendar_columns, date_text_is_malformed, parse_date_text
+from orderstar.functions.dates import calendar_columns, date_text_is_fine_sql, date_text_is_malformed, parse_date_text
 from orderstar.functions.keys import surrogate_key
 from orderstar.plans.star import dim_geography
 
@@ -39,6 +39,16 @@ def test_date_texts(spark):
             assert row.bad == (cases[row.t] is None), row.t
 
 
+def test_short_date_test_agrees_with_parsing(spark):
+    numbers = lambda name, last: spark.range(last + 1).select(F.explode(F.array(F.col("id").cast("string"), F.lpad(F.col("id").cast("string"), 2, "0"))).alias(name))
+    days = numbers("m", 13).crossJoin(numbers("d", 32)).crossJoin(spark.createDataFrame([("2016",), ("2017",), ("1900",), ("0000",), ("0999",), ("17",)], "y string"))
+    times = numbers("h", 25).crossJoin(numbers("n", 61))
+    texts = days.selectExpr("concat(m, '/', d, '/', y, ' 7:05') AS t").unionByName(times.selectExpr("concat('2/28/2017 ', h, ':', n) AS t"))
+    odd = spark.createDataFrame([(None,), ("",), (" 1/2/2017 3:04",), ("1/2/2017 3:04\n",), ("1/2/2017 3:04:05",), ("1/2/2017",)], "t string")
+    fine = F.expr(date_text_is_fine_sql("t"))
+    assert texts.unionByName(odd).where(~fine.eqNullSafe(~date_text_is_malformed("t"))).count() == 0
+
+
 def test_parsing_ignores_session_time_zone(spark):
     # 2:30 on 2018-03-11 does not exist in New York; it must stay 2:30.
     previous = spark.conf.get("spark.sql.session.timeZone")

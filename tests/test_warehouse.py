@@ -148,3 +148,14 @@ def test_refresh_reports_every_table_and_fails_after_the_report(spark, folder):
 def test_quality_report_command_fails_on_a_failed_rule(spark, folder, monkeypatch, passed, status):
     monkeypatch.setattr(jobs, "quality_report", lambda session, path: session.createDataFrame([(1, passed)], "rule_id int, passed boolean"))
     assert main(["run", "quality_report", folder]) == status
+
+
+def test_rows_are_counted_while_they_are_written(spark):
+    wh = _wh(spark, "counted")
+    try:
+        spark.sparkContext.setJobGroup(wh.prefix, "one table")
+        written = wh.write(spark.range(50).withColumn("part", F.col("id") % 3), "marts", "numbers", ["part"])
+        assert written.row_count == 50 and len(spark.sparkContext.statusTracker().getJobIdsForGroup(wh.prefix)) == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert wh.write(spark.range(0), "marts", "empty").row_count == 0
